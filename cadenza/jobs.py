@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cadenza.operators import artists as A
 from cadenza.operators import genres as G
 from cadenza.operators import trends as Y
+from cadenza.plans import popularity as P
 from cadenza.sources.tables import read_genres, read_tracks, table_path
 
 
@@ -105,3 +106,56 @@ def most_popular_genres(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_danceable_genres(spark: SparkSession, folder: str) -> DataFrame:
     return G.most_danceable_genres(genres_of(spark, folder))
+
+
+# -- popularity model -------------------------------------------------------
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    return P.train_test_split(tracks_of(spark, folder))
+
+
+def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return P.feature_correlations(P.assign_split(tracks_of(spark, folder)))
+
+
+def select_features(spark: SparkSession, folder: str) -> DataFrame:
+    return P.select_features(P.feature_correlations(P.assign_split(tracks_of(spark, folder))))
+
+
+def training_examples(spark: SparkSession, folder: str) -> DataFrame:
+    split = P.assign_split(tracks_of(spark, folder))
+    return P.training_examples(split, P.chosen_features(split))
+
+
+def _fit(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    run = P.run_models(tracks_of(spark, folder), which=[model])
+    return P.coefficients_frame(spark, run.models, model)
+
+
+def fit_linear(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit(spark, folder, "linear")
+
+
+def fit_lasso(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit(spark, folder, "lasso")
+
+
+def fit_ridge(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit(spark, folder, "ridge")
+
+
+def predict_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    run = P.run_models(tracks_of(spark, folder))
+    return P.predict_popularity(run.examples, run.models)
+
+
+def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return P.popularity_model_report(tracks_of(spark, folder))
+
+
+def popularity_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    return P.popularity_model_report(tracks_of(spark, folder))
+
+
+def model_metric_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return P.model_metric_lines(P.popularity_model_report(tracks_of(spark, folder)))
