@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import artists as A
+from cadenza.operators import deliveries as D
 from cadenza.operators import genres as G
+from cadenza.operators import merge as M
 from cadenza.operators import trends as Y
 from cadenza.plans import popularity as P
-from cadenza.sources.tables import read_genres, read_tracks, table_path
+from cadenza.sources.tables import read_genres, read_lines, read_tracks, table_path
 
 
 def tracks_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,3 +161,61 @@ def popularity_model_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_metric_lines(spark: SparkSession, folder: str) -> DataFrame:
     return P.model_metric_lines(P.popularity_model_report(tracks_of(spark, folder)))
+
+
+# -- deliveries -------------------------------------------------------------
+
+def track_lines_of(spark: SparkSession, folder: str) -> DataFrame:
+    return read_lines(spark, table_path(folder, "track_lines"))
+
+
+def genre_lines_of(spark: SparkSession, folder: str) -> DataFrame:
+    return read_lines(spark, table_path(folder, "genre_lines"))
+
+
+def read_track_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return D.read_track_lines(track_lines_of(spark, folder))
+
+
+def read_track_lines_strict(spark: SparkSession, folder: str) -> DataFrame:
+    return D.read_track_lines_strict(track_lines_of(spark, folder))
+
+
+def track_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return D.track_line_rejects(track_lines_of(spark, folder))
+
+
+def read_genre_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return D.read_genre_lines(genre_lines_of(spark, folder))
+
+
+def genre_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return D.genre_line_rejects(genre_lines_of(spark, folder))
+
+
+def land_track_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return D.land_track_deliveries(track_lines_of(spark, folder))
+
+
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return D.delivery_audit(track_lines_of(spark, folder))
+
+
+def upsert_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    landed = D.land_track_deliveries(track_lines_of(spark, folder))
+    return M.upsert_tracks(tracks_of(spark, folder), landed)
+
+
+def upsert_genres(spark: SparkSession, folder: str) -> DataFrame:
+    delivered = D.read_genre_lines(genre_lines_of(spark, folder))
+    return M.upsert_genres(genres_of(spark, folder), delivered)
+
+
+def catalogue_artist_song_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return A.artist_song_counts(upsert_tracks(spark, folder))
+
+
+def score_delivered_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    run = P.run_models(tracks_of(spark, folder), which=["linear"])
+    landed = D.land_track_deliveries(track_lines_of(spark, folder))
+    return P.score_tracks(landed, run.models, "linear")

@@ -233,6 +233,24 @@ def popularity_model_report(tracks: DataFrame, **kw) -> DataFrame:
     return regression_metrics(predict_popularity(run.examples, run.models))
 
 
+def score_tracks(rows: DataFrame, models: PopularityModels, model: str = "linear") -> DataFrame:
+    """Predictions for new track rows whose chosen features are all numbers.
+
+    ``rows`` are typed track rows keyed by (file_name, line_no), such as landed
+    deliveries.  Rows with a null or NaN chosen feature are skipped.
+    Columns: file_name, line_no, id, prediction (on the label scale).
+    """
+    feats = [F.col(f).cast("double") for f in models.features]
+    usable = F.lit(True)
+    for f in feats:
+        usable = usable & f.isNotNull() & ~F.isnan(f)
+    examples = rows.where(usable).select(
+        "file_name", "line_no", "id",
+        *[f.alias(c) for f, c in zip(feats, EXAMPLE_COLUMNS)])
+    return examples.select("file_name", "line_no", "id",
+                           models.prediction(model).alias("prediction"))
+
+
 # Metric names and order of the printed report.
 METRIC_LINES = [
     ("LinRegTestMetrics", "linear", "test"),
