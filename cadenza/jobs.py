@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadenza.operators import approx as X
 from cadenza.operators import artists as A
 from cadenza.operators import deliveries as D
 from cadenza.operators import genres as G
 from cadenza.operators import merge as M
+from cadenza.operators import quality as Q
 from cadenza.operators import trends as Y
 from cadenza.plans import popularity as P
+from cadenza.plans import reports as R
 from cadenza.sources.tables import read_genres, read_lines, read_tracks, table_path
 
 
@@ -219,3 +222,105 @@ def score_delivered_tracks(spark: SparkSession, folder: str) -> DataFrame:
     run = P.run_models(tracks_of(spark, folder), which=["linear"])
     landed = D.land_track_deliveries(track_lines_of(spark, folder))
     return P.score_tracks(landed, run.models, "linear")
+
+
+# -- quality and sketches ---------------------------------------------------
+
+def track_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.track_quality_report(tracks_of(spark, folder))
+
+
+def duplicate_track_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.duplicate_track_ids(tracks_of(spark, folder))
+
+
+def dedupe_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.dedupe_tracks(tracks_of(spark, folder))
+
+
+def approx_top_artists(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_top_artists(tracks_of(spark, folder))
+
+
+def approx_top_popular_artists(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_top_popular_artists(tracks_of(spark, folder))
+
+
+def approx_distinct_artists_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_distinct_artists_by_year(tracks_of(spark, folder))
+
+
+# -- text reports -----------------------------------------------------------
+
+def artist_song_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return R.artist_song_lines(tracks_of(spark, folder))
+
+
+def artist_duration_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return R.artist_duration_lines(tracks_of(spark, folder))
+
+
+def ranking_pair_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return R.ranking_pair_lines(tracks_of(spark, folder), genres_of(spark, folder))
+
+
+def energy_verdict_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return R.energy_verdict_lines(tracks_of(spark, folder))
+
+
+def explicit_share_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return R.explicit_share_lines(tracks_of(spark, folder))
+
+
+def catalogue_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return R.catalogue_reports(tracks_of(spark, folder), genres_of(spark, folder))
+
+
+# -- jobs that write --------------------------------------------------------
+
+def write_catalogue_reports(spark: SparkSession, folder: str, out: str) -> None:
+    """Run every report and write its lines as text, one folder per report."""
+    R.write_reports(catalogue_reports(spark, folder), out)
+
+
+def write_dedupe_tracks(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the catalogue without exact repeated rows as a Parquet table."""
+    dedupe_tracks(spark, folder).write.mode("overwrite").parquet(out)
+
+
+def write_land_track_deliveries(spark: SparkSession, folder: str, out: str,
+                                rejects_out: str | None = None) -> None:
+    """Write the landed deliveries (and optionally the quarantine) as Parquet tables.
+
+    Overwriting with the same input gives the same table, so the job can be
+    re-run safely.
+    """
+    land_track_deliveries(spark, folder).write.mode("overwrite").parquet(out)
+    if rejects_out:
+        track_line_rejects(spark, folder).write.mode("overwrite").parquet(rejects_out)
+
+
+def write_upsert_tracks(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the merged catalogue (one row per id) as a Parquet table."""
+    upsert_tracks(spark, folder).write.mode("overwrite").parquet(out)
+
+
+def write_upsert_genres(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the merged genre table (one row per name) as a Parquet table."""
+    upsert_genres(spark, folder).write.mode("overwrite").parquet(out)
+
+
+def write_yearly_feature_summary(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the yearly feature summary as a Parquet table."""
+    yearly_feature_summary(spark, folder).write.mode("overwrite").parquet(out)
+
+
+def write_score_delivered_tracks(spark: SparkSession, folder: str, out: str) -> None:
+    """Write popularity predictions for landed deliveries as a Parquet table."""
+    score_delivered_tracks(spark, folder).write.mode("overwrite").parquet(out)
+
+
+def write_model_metric_lines(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the six model metric lines as one text file, in report order."""
+    (model_metric_lines(spark, folder).coalesce(1).orderBy("position")
+     .select("line").write.mode("overwrite").text(out))

@@ -65,6 +65,18 @@ def artist_popular_counts_recent(tracks: DataFrame, after: int = RECENT_AFTER,
     return _count_top(_credits(kept), k)
 
 
+def recent_credit_counts_top(tracks: DataFrame, after: int = RECENT_AFTER,
+                             k: int = 10) -> DataFrame:
+    """Top ``k`` untrimmed post-``after`` credit names split at bare commas.
+
+    Columns: name (untrimmed, as counted), n_songs; ordered by n_songs
+    descending, then name.
+    """
+    credits = _credits(tracks.where(_is_recent(after)), sep=BARE_COMMA)
+    counts = credits.groupBy(F.col("artist").alias("name")).agg(F.count(F.lit(1)).alias("n_songs"))
+    return top_k(counts, k, F.desc("n_songs"), F.asc("name"))
+
+
 def artist_song_counts_recent(tracks: DataFrame, after: int = RECENT_AFTER, k: int = 10,
                               merge: bool = False) -> DataFrame:
     """Artists credited on the most tracks released after ``after``.
@@ -74,12 +86,11 @@ def artist_song_counts_recent(tracks: DataFrame, after: int = RECENT_AFTER, k: i
     counted apart and only trimmed for display, so one artist can fill two
     rows.  ``merge=True`` trims before counting instead.
     """
-    credits = _credits(tracks.where(_is_recent(after)), sep=BARE_COMMA)
     if merge:
+        credits = _credits(tracks.where(_is_recent(after)), sep=BARE_COMMA)
         return _count_top(credits.select(java_trim("artist").alias("artist")), k)
-    counts = credits.groupBy("artist").agg(F.count(F.lit(1)).alias("n_songs"))
-    ranked = top_k(counts, k, F.desc("n_songs"), F.asc("artist"))
-    return ranked.select(java_trim("artist").alias("artist"), "n_songs")
+    ranked = recent_credit_counts_top(tracks, after, k)
+    return ranked.select(java_trim("name").alias("artist"), "n_songs")
 
 
 def artist_song_counts_recent_merged(tracks: DataFrame, after: int = RECENT_AFTER,
