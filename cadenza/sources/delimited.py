@@ -89,14 +89,19 @@ def delivery_headers(lines: DataFrame, fmt: LineFormat) -> DataFrame:
             .select("file_name", "delivered_at", (text == F.lit(fmt.header)).alias("header_ok")))
 
 
-def parse_lines(lines: DataFrame, fmt: LineFormat, include_header: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, fmt: LineFormat, include_header: bool = False,
+                headers: DataFrame | None = None) -> DataFrame:
     """Every data line with its status and typed fields.
 
     Columns: file_name, line_no, delivered_at, line, header_ok, status, then the
     format's columns by position (null unless the status is ``valid``).  With
     ``include_header`` the header lines are kept too, with status ``header``.
+    ``headers`` (file_name, delivered_at, header_ok) can be given when the
+    headers are known from elsewhere, as in a stream where a file's header may
+    have arrived in an earlier batch; by default they are taken from ``lines``.
     """
-    headers = delivery_headers(lines, fmt)
+    if headers is None:
+        headers = delivery_headers(lines, fmt)
     data = lines if include_header else lines.where(F.col("line_no") > 0)
     joined = data.join(headers, ["file_name", "delivered_at"], "left")
     body = strip_cr(F.col("line"))
