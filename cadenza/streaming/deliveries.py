@@ -17,7 +17,6 @@ result exactly-once:
 ``landed/batch_id=N``    valid lines landed by batch N, each (file_name,
                          line_no) once overall, from its earliest delivery
 ``rejects/batch_id=N``   quarantined lines with their reasons
-``updates/batch_id=N``   the newest version per track id among batch N's lines
 ``deltas/<name>/batch_id=N``  per-batch partial aggregates
 
 Batches may split a delivery anywhere: a data line whose header has not
@@ -29,7 +28,7 @@ small aggregation over compact data, never a replay of the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -61,38 +60,31 @@ def delivery_line_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
-def _credit_rows(landed: DataFrame) -> DataFrame:
-    return landed.select("popularity", F.explode(credit_names("artists")).alias("artist"))
+def _artist_delta(landed: DataFrame) -> DataFrame:
+    """Per credit name: all credits and credits on non-zero-popularity lines."""
+    credits = landed.select("popularity", F.explode(credit_names("artists")).alias("artist"))
+    popular = F.col("popularity").isNotNull() & (F.col("popularity") != 0)
+    return credits.groupBy("artist").agg(F.count(F.lit(1)).alias("n"),
+                                         F.count_if(popular).alias("n_popular"))
 
 
-def _artist_counts_delta(landed: DataFrame) -> DataFrame:
-    return _credit_rows(landed).groupBy("artist").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _artist_popular_delta(landed: DataFrame) -> DataFrame:
-    credits = _credit_rows(landed).where(F.col("popularity").isNotNull() & (F.col("popularity") != 0))
-    return credits.groupBy("artist").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _danceability_delta(landed: DataFrame) -> DataFrame:
-    return landed.groupBy("year").agg(F.sum("danceability").alias("s"), F.count(F.lit(1)).alias("n"))
-
-
-def _popular_year_delta(landed: DataFrame) -> DataFrame:
-    popular = landed.where(F.col("popularity") > POPULAR_THRESHOLD)
-    return popular.groupBy("year").agg(
-        F.sum(energy_gap()).alias("gap_sum"),
+def _year_delta(landed: DataFrame) -> DataFrame:
+    """Per year: danceability sum and count, and the popular-line measures."""
+    popular = F.coalesce(F.col("popularity") > POPULAR_THRESHOLD, F.lit(False))
+    return landed.groupBy("year").agg(
+        F.sum("danceability").alias("dance_sum"),
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("explicit") == 1).alias("n_explicit"),
-        F.count_if(F.col("explicit") == 0).alias("n_clean"))
+        F.sum(F.when(popular, energy_gap())).alias("gap_sum"),
+        F.count_if(popular).alias("n_popular"),
+        F.count_if(popular & (F.col("explicit") == 1)).alias("n_explicit"),
+        F.count_if(popular & (F.col("explicit") == 0)).alias("n_clean"))
 
 
-# Per-batch partial aggregates kept by the stream.
+# Per-batch partial aggregates kept by the stream, with their schemas.
 DELTAS = {
-    "artist_counts": _artist_counts_delta,
-    "artist_popular_counts": _artist_popular_delta,
-    "danceability_by_year": _danceability_delta,
-    "popular_by_year": _popular_year_delta,
+    "artists": (_artist_delta, "artist string, n bigint, n_popular bigint"),
+    "years": (_year_delta, "year int, dance_sum double, n bigint, gap_sum double, "
+                           "n_popular bigint, n_explicit bigint, n_clean bigint"),
 }
 
 
@@ -152,21 +144,21 @@ class DeliveryStream:
                     "pending", batch_id)
 
         parsed = parse_lines(known, TRACK_LINES, headers=headers).persist()
+        new = None
         try:
             self._write(rejected_rows(parsed), "rejects", batch_id)
             earlier = (self._read("landed", _landed_schema())
                        .where(F.col("batch_id") < batch_id).select(*LANDED_KEY))
             new = (first_delivery(valid_rows(parsed, TRACK_LINES))
                    .join(earlier, LANDED_KEY, "left_anti")
-                   .select("file_name", "line_no", "delivered_at", *TRACK_NAMES))
+                   .select("file_name", "line_no", "delivered_at", *TRACK_NAMES)).persist()
             self._write(new, "landed", batch_id)
+            for name, (delta, _) in DELTAS.items():
+                self._write(delta(new), f"deltas/{name}", batch_id)
         finally:
             parsed.unpersist()
-
-        landed = self._read("landed", _landed_schema()).where(F.col("batch_id") == batch_id)
-        self._write(_newest_per_id(landed.drop("batch_id")), "updates", batch_id)
-        for name, delta in DELTAS.items():
-            self._write(delta(landed), f"deltas/{name}", batch_id)
+            if new is not None:
+                new.unpersist()
 
     # -- running the stream ------------------------------------------------
 
@@ -208,45 +200,50 @@ class DeliveryStream:
         return recorded.unionByName(orphans)
 
     def catalogue(self, tracks: DataFrame) -> DataFrame:
-        """``tracks`` merged with every landed version, newest per id winning."""
-        updates = self._read("updates", _landed_schema()).drop("batch_id")
-        return upsert_tracks(tracks, updates)
+        """``tracks`` merged with every landed version, newest per id winning.
 
-    def _delta(self, name: str, schema: str) -> DataFrame:
-        return self._read(f"deltas/{name}", T.StructType.fromDDL(schema)).drop("batch_id")
+        The landed table is the log of versions; merging on read gives the
+        same rows as merging batch by batch, because the newest version per id
+        over all batches is the newest of each batch's newest.
+        """
+        return upsert_tracks(tracks, self.landed())
+
+    def _delta(self, name: str) -> DataFrame:
+        return self._read(f"deltas/{name}", T.StructType.fromDDL(DELTAS[name][1])).drop("batch_id")
+
+    def _artist_totals(self, measure: str) -> DataFrame:
+        totals = self._delta("artists").groupBy("artist").agg(F.sum(measure).cast("bigint").alias("n_songs"))
+        return totals.where(F.col("n_songs") > 0)
 
     def artist_song_counts(self) -> DataFrame:
         """Credits per name over all landed lines: artist, n_songs."""
-        return (self._delta("artist_counts", "artist string, n bigint")
-                .groupBy("artist").agg(F.sum("n").cast("bigint").alias("n_songs")))
+        return self._artist_totals("n")
 
     def artist_popular_counts(self) -> DataFrame:
         """Credits per name over landed lines with non-zero popularity."""
-        return (self._delta("artist_popular_counts", "artist string, n bigint")
-                .groupBy("artist").agg(F.sum("n").cast("bigint").alias("n_songs")))
+        return self._artist_totals("n_popular")
+
+    def _years(self) -> DataFrame:
+        return self._delta("years").groupBy("year").agg(
+            (F.sum("dance_sum") / F.sum("n")).alias("avg_danceability"),
+            F.sum("n_popular").alias("n_popular"),
+            (F.sum("gap_sum") / F.sum("n_popular")).alias("mean_gap"),
+            F.sum("n_explicit").cast("bigint").alias("n_explicit"),
+            F.sum("n_clean").cast("bigint").alias("n_clean"))
 
     def most_danceable_years(self, k: int = 5) -> DataFrame:
         """The ``k`` years with the highest mean danceability over landed lines."""
-        means = (self._delta("danceability_by_year", "year int, s double, n bigint")
-                 .groupBy("year").agg((F.sum("s") / F.sum("n")).alias("avg_danceability")))
+        means = self._years().select("year", "avg_danceability")
         return means.orderBy(F.desc("avg_danceability"), F.asc("year")).limit(k)
 
-    def _popular_by_year(self) -> DataFrame:
-        return (self._delta("popular_by_year",
-                            "year int, gap_sum double, n bigint, n_explicit bigint, n_clean bigint")
-                .groupBy("year").agg(
-                    (F.sum("gap_sum") / F.sum("n")).alias("mean_gap"),
-                    F.sum("n_explicit").cast("bigint").alias("n_explicit"),
-                    F.sum("n_clean").cast("bigint").alias("n_clean")))
-
     def energy_popularity_by_year(self) -> DataFrame:
         """Yearly mean popularity-energy gap and verdicts among popular landed lines."""
-        g = self._popular_by_year()
+        g = self._years().where(F.col("n_popular") > 0)
         return g.select("year", "mean_gap", *energy_verdicts(F.col("mean_gap"))).orderBy("year")
 
     def explicit_share_by_year(self) -> DataFrame:
         """Yearly explicit and clean shares among popular landed lines (both kinds present)."""
-        g = self._popular_by_year().where((F.col("n_explicit") > 0) & (F.col("n_clean") > 0))
+        g = self._years().where((F.col("n_explicit") > 0) & (F.col("n_clean") > 0))
         total = F.col("n_explicit") + F.col("n_clean")
         return g.select("year", "n_explicit", "n_clean",
                         (F.lit(100.0) * F.col("n_explicit") / total).alias("explicit_pct"),
@@ -259,9 +256,3 @@ def _landed_schema() -> T.StructType:
 
 def _reject_schema() -> T.StructType:
     return T.StructType(LINE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
-
-
-def _newest_per_id(landed: DataFrame) -> DataFrame:
-    w = Window.partitionBy("id").orderBy(F.desc("delivered_at"), F.desc("file_name"),
-                                         F.desc("line_no"))
-    return landed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
