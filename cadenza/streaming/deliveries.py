@@ -40,7 +40,7 @@ from cadenza.operators.merge import upsert_tracks
 from cadenza.operators.trends import energy_gap, energy_verdicts
 from cadenza.schemas import LINE_SCHEMA, TRACK_NAMES, TRACK_SCHEMA
 from cadenza.sources.delimited import (
-    TRACK_LINES, delivery_headers, parse_lines, rejected_rows, valid_rows,
+    TRACK_LINES, delivery_headers, parse_lines, rejected_rows, strip_cr, valid_rows,
 )
 
 HEADER_SCHEMA = T.StructType([
@@ -191,10 +191,11 @@ class DeliveryStream:
     def rejects(self) -> DataFrame:
         """Quarantined lines so far, plus lines whose file header never arrived."""
         recorded = self._read("rejects", _reject_schema()).drop("batch_id")
-        pending = self._read("pending", LINE_SCHEMA)
-        last = pending.agg(F.max("batch_id").alias("last"))
-        orphans = (pending.join(last, pending["batch_id"] == last["last"])
-                   .where(F.col("line") != "")
+        headers = self._read("headers", HEADER_SCHEMA).select("file_name", "delivered_at")
+        waited = self._read("pending", LINE_SCHEMA).drop("batch_id").dropDuplicates(
+            ["file_name", "line_no", "delivered_at"])
+        orphans = (waited.join(headers, ["file_name", "delivered_at"], "left_anti")
+                   .where(strip_cr(F.col("line")) != "")
                    .select("file_name", "line_no", "delivered_at", "line",
                            F.lit("bad_header").alias("reason")))
         return recorded.unionByName(orphans)
