@@ -103,12 +103,14 @@ def parse_lines(lines: DataFrame, fmt: LineFormat, include_header: bool = False,
     if headers is None:
         headers = delivery_headers(lines, fmt)
     data = lines if include_header else lines.where(F.col("line_no") > 0)
-    joined = data.join(headers, ["file_name", "delivered_at"], "left")
+    # Split before the header join: the fields are then computed once, below
+    # the join, and every later check or filter reads them as a column.
     body = strip_cr(F.col("line"))
-    fields = F.split(body, re.escape(fmt.separator), -1)
-    parsed = joined.select("file_name", "line_no", "delivered_at", "line",
-                           F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"),
-                           body.alias("_body"), fields.alias("_fields"))
+    prepared = data.select("file_name", "line_no", "delivered_at", "line",
+                           body.alias("_body"),
+                           F.split(body, re.escape(fmt.separator), -1).alias("_fields"))
+    parsed = (prepared.join(headers, ["file_name", "delivered_at"], "left")
+              .withColumn("header_ok", F.coalesce(F.col("header_ok"), F.lit(False))))
     typed = [_typed(_field(F.col("_fields"), i), dtype) for i, (_, dtype) in enumerate(fmt.columns)]
     all_ok = typed[0][0]
     for ok, _ in typed[1:]:
@@ -123,8 +125,7 @@ def parse_lines(lines: DataFrame, fmt: LineFormat, include_header: bool = False,
     valid = F.col("status") == "valid"
     return with_status.select(
         "file_name", "line_no", "delivered_at", "line", "header_ok", "status",
-        *[F.when(valid, value).alias(name) for (_, value), name in zip(typed, fmt.names)],
-    )
+        *[F.when(valid, value).alias(name) for (_, value), name in zip(typed, fmt.names)])
 
 
 def valid_rows(parsed: DataFrame, fmt: LineFormat) -> DataFrame:
