@@ -36,10 +36,15 @@ def most_danceable_years(tracks: DataFrame, k: int = 5) -> DataFrame:
 
 
 def energy_verdicts(mean_gap: Column, band: float = CORRELATION_BAND) -> list[Column]:
-    """The two verdicts on a yearly mean gap: correlated, less_energetic."""
+    """The two verdicts on a yearly mean gap: correlated, less_energetic.
+
+    A NaN mean (from a NaN energy) satisfies neither test; Spark would
+    otherwise order NaN above every number.
+    """
+    known = ~F.isnan(mean_gap)
     return [
-        ((mean_gap > F.lit(-band)) & (mean_gap < F.lit(band))).alias("correlated"),
-        (mean_gap > F.lit(0.0)).alias("less_energetic"),
+        (known & (mean_gap > F.lit(-band)) & (mean_gap < F.lit(band))).alias("correlated"),
+        (known & (mean_gap > F.lit(0.0))).alias("less_energetic"),
     ]
 
 
