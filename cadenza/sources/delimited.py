@@ -224,3 +224,66 @@ READ_TRACK_LINES_SQL = _duck_valid_sql("track_lines", TRACK_LINES)
 TRACK_LINE_REJECTS_SQL = _duck_rejects_sql("track_lines", TRACK_LINES)
 READ_GENRE_LINES_SQL = _duck_valid_sql("genre_lines", GENRE_LINES)
 GENRE_LINE_REJECTS_SQL = _duck_rejects_sql("genre_lines", GENRE_LINES)
+
+
+# ---------------------------------------------------------------------------
+# Delimited text files read directly (one header line per file, then one
+# record per line), for catalogues kept as plain .tsv / .csv files.
+
+def _read_text_records(spark, path: str, fmt: LineFormat) -> DataFrame:
+    strings = T.StructType([T.StructField(n, T.StringType()) for n in fmt.names]
+                           + [T.StructField("_malformed", T.StringType())])
+    return (spark.read.schema(strings)
+            .option("sep", fmt.separator).option("header", True)
+            .option("quote", "\u0000").option("escape", "\u0000")   # quotes are plain text
+            .option("nullValue", "\u0000")                          # empty stays empty
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_malformed")
+            .csv(path)
+            .withColumn("_file", F.input_file_name()))
+
+
+def read_delimited(spark, path: str, fmt: LineFormat, strict: bool = False) -> DataFrame:
+    """Typed records from delimited text files with one header line each.
+
+    Spark's CSV reader splits the lines (quotes as plain text, fields kept
+    untrimmed, blank lines skipped, the header line of every file dropped);
+    the same field rules as for delivery lines then decide validity: at least
+    as many fields as the format has (extras ignored) and every numeric field
+    parsing.  Invalid records are dropped, or with ``strict`` the read fails
+    naming a file.  Header names are not checked here; audited deliveries go
+    through ``parse_lines``.
+    """
+    raw = _read_text_records(spark, path, fmt)
+    n_fields = F.size(F.split(F.col("_malformed"), re.escape(fmt.separator), -1))
+    short = F.col("_malformed").isNotNull() & (n_fields < len(fmt.columns))
+    typed = [_typed(F.col(name), dtype) for name, dtype in fmt.columns]
+    all_ok = typed[0][0]
+    for ok, _ in typed[1:]:
+        all_ok = all_ok & ok
+    status = F.when(short, "short_row").when(~all_ok, "bad_value").otherwise("valid")
+    checked = raw.withColumn("_status", status)
+    if strict:
+        bad = checked.where(F.col("_status") != "valid").select("_file", "_status").limit(1).collect()
+        if bad:
+            raise MalformedLinesError(f"invalid record in {bad[0]['_file']}: {bad[0]['_status']}")
+    return checked.where(F.col("_status") == "valid").select(
+        *[value.alias(name) for (_, value), name in zip(typed, fmt.names)])
+
+
+def read_tracks_text(spark, path: str, strict: bool = False) -> DataFrame:
+    """Tracks from tab-separated files in the 19-column positional layout."""
+    return read_delimited(spark, path, TRACK_LINES, strict)
+
+
+def read_genres_text(spark, path: str, strict: bool = False) -> DataFrame:
+    """Genre summaries from comma-separated files in the 14-column layout."""
+    return read_delimited(spark, path, GENRE_LINES, strict)
+
+
+def write_delimited(df: DataFrame, path: str, fmt: LineFormat) -> None:
+    """Write rows in the positional layout as delimited text with a header line."""
+    (df.select(*[F.col(n).cast("string").alias(n) for n in fmt.names]).write.mode("overwrite")
+     .option("sep", fmt.separator).option("header", True)
+     .option("quote", "\u0000").option("escape", "\u0000").option("nullValue", "")
+     .csv(path))
