@@ -147,12 +147,18 @@ class DeliveryStream:
         new = None
         try:
             self._write(rejected_rows(parsed), "rejects", batch_id)
+            # Only lines of files in this batch can repeat earlier ones.  The
+            # batch's file names (bounded by the trigger size) are pushed into
+            # the scan of earlier landed lines, which are stored sorted by
+            # file name, so Parquet statistics skip unrelated row groups.
+            files = [r[0] for r in known.select("file_name").distinct().collect()]
             earlier = (self._read("landed", _landed_schema())
-                       .where(F.col("batch_id") < batch_id).select(*LANDED_KEY))
+                       .where((F.col("batch_id") < batch_id) & F.col("file_name").isin(files))
+                       .select(*LANDED_KEY))
             new = (first_delivery(valid_rows(parsed, TRACK_LINES))
                    .join(earlier, LANDED_KEY, "left_anti")
                    .select("file_name", "line_no", "delivered_at", *TRACK_NAMES)).persist()
-            self._write(new, "landed", batch_id)
+            self._write(new.sortWithinPartitions("file_name", "line_no"), "landed", batch_id)
             for name, (delta, _) in DELTAS.items():
                 self._write(delta(new), f"deltas/{name}", batch_id)
         finally:
