@@ -10,7 +10,7 @@ for chance agreement, and then confirmed on the full sets.
 Pairs within a group are not enumerated.  Each band bucket first compares its
 members with its most central one only, which joins nearly every real group;
 afterwards only members of one bucket that are still in different groups are
-compared, so no link between two groups is missed.
+compared, large buckets in blocks, so no link between two groups is missed.
 """
 
 from __future__ import annotations
@@ -23,11 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.words import mix, text_bytes, word_hashes, word_spans
+from cadenza.llm.words import mix, small_batches, text_bytes, word_hashes, word_spans
 
 MINIMA = 256          # hash functions
 BITS = 2              # low bits kept of each minimum
 BANDS, ROWS = 32, 4   # at similarity 0.8 a pair misses every band with chance 5e-8
+CROWD = 64            # a band bucket of more nodes is compared in blocks
+BLOCK = 256           # nodes in such a block
+SLOTS = 1 << 20
 _WORDS = MINIMA // 64
 
 
@@ -64,7 +67,7 @@ def _signatures(width: int):
     factors = np.random.default_rng(20).integers(1 << 32, size=MINIMA, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
     def sign(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = shingle_sets(batch["text"], width)
             full = np.flatnonzero([len(s) > 0 for s in sets])
             low = np.array([_minima(sets[i], factors) for i in full], np.uint32).reshape(-1, MINIMA).astype(np.uint64)
@@ -100,24 +103,77 @@ def _confirm(minimum_percent: int):
     return confirm
 
 
-def _links(pairs: DataFrame, docs: DataFrame, width: int, minimum_percent: int) -> DataFrame:
-    """Those pairs (a, b) of nodes whose full shingle sets are similar enough."""
+def _sets(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The full shingle sets of the given ``nodes`` (node): (node, set).
+
+    Texts are large and few are wanted, so most of the others are left out before
+    the join, by a list of hash slots of limited length.
+    """
     def sets(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], width)], pa.binary())],
                 ["node", "set"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = (docs.join(wanted, "doc_id", "left_semi")
-             .mapInArrow(sets, f"node {id_type}, set binary").checkpoint())
+    wanted = nodes.select(F.col("node").alias("doc_id")).distinct().checkpoint()
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())
+    return (docs.join(slots, slot == F.col("slot"), "left_semi").join(wanted, "doc_id", "left_semi")
+            .mapInArrow(sets, f"node {id_type}, set binary").dropDuplicates(["node"]).checkpoint())
+
+
+def _links(pairs: DataFrame, docs: DataFrame, width: int, minimum_percent: int) -> DataFrame:
+    """Those pairs (a, b) of nodes whose full shingle sets are similar enough."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    found = _sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, width)
     left = found.select(F.col("node").alias("a"), F.col("set").alias("left_set"))
     right = found.select(F.col("node").alias("b"), F.col("set").alias("right_set"))
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set")
             .mapInArrow(_confirm(minimum_percent), f"a {id_type}, b {id_type}").checkpoint())
 
 
+def _compare_blocks(minimum_percent: int):
+    """Links between the nodes of two blocks that join their components."""
+    def matrix(sets: list[np.ndarray], shingles: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(sets), len(shingles)), np.float32)
+        for row, s in zip(out, sets):
+            at = np.minimum(np.searchsorted(shingles, s), max(0, len(shingles) - 1))
+            row[at[shingles[at] == s] if len(shingles) else []] = 1
+        return out
+
+    def compare(batches):
+        for batch in batches:
+            a, b = [], []
+            for pair in batch.to_pylist():
+                left, right = pair["left"], pair["right"]
+                one, two = ([np.frombuffer(x["set"], np.uint64) for x in side] for side in (left, right))
+                every, seen = np.unique(np.concatenate(one + (two if pair["apart"] else one)), return_counts=True)
+                every = every[seen > 1]  # a shingle of one node only is in no intersection
+                both = np.zeros((len(one), len(two)), np.float32)
+                for k in range(0, len(every), 20_000):
+                    part = every[k:k + 20_000]
+                    both += matrix(one, part) @ matrix(two, part).T
+                sizes = np.add.outer([len(s) for s in one], [len(s) for s in two])
+                merged: dict = {}
+
+                def root(x):
+                    while x in merged:
+                        x = merged[x]
+                    return x
+
+                for i, j in np.argwhere(100 * both >= minimum_percent * (sizes - both)).tolist():
+                    x, y = root(left[i]["component"]), root(right[j]["component"])
+                    if x != y:
+                        merged[max(x, y)] = min(x, y)
+                        a.append(left[i]["node"])
+                        b.append(right[j]["node"])
+            yield pa.RecordBatch.from_arrays([pa.array(a, kind(batch)), pa.array(b, kind(batch))], ["a", "b"])
+
+    kind = lambda batch: batch.schema.field("left").type.value_type.field("node").type
+    return compare
+
+
 def _alike(left: str, right: str, minimum_percent: int):
     """Whether the packed bits allow a similarity of ``minimum_percent``.
 
@@ -190,17 +246,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: in
              .where(_alike("left_bits", "right_bits", minimum_percent)).select("a", "b"))
     links = _links(pairs.checkpoint(), docs, shingle_words, minimum_percent)
 
-    grouped = (members.select("band", "node").join(components(links), "node", "left")
+    grouped = (members.join(components(links), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     mixed = (grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least <> most").select("band"))
-    grouped = (grouped.join(mixed, "band").join(nodes.select("node", "bits", "bands"), "node").checkpoint())
-    apart = (grouped.alias("l").join(grouped.alias("r"), (F.col("l.band") == F.col("r.band"))
+    grouped = grouped.join(mixed, "band").checkpoint()
+    crowded = F.col("size") > CROWD
+    small = grouped.where(~crowded).join(nodes.select("node", "bits", "bands"), "node").checkpoint()
+    apart = (small.alias("l").join(small.alias("r"), (F.col("l.band") == F.col("r.band"))
                                      & (F.col("l.node") < F.col("r.node")) & (F.col("l.component") != F.col("r.component"))
                                      & _alike("l.bits", "r.bits", minimum_percent)
                                      & (F.array_intersect("l.bands", "r.bands")[0] == F.col("l.band")))
              .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")))
-    links = links.union(_links(apart.checkpoint(), docs, shingle_words, minimum_percent))
+    crowds = grouped.where(crowded)
+    blocks = (crowds.join(_sets(crowds, docs, shingle_words), "node")
+              .groupBy("band", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("part"))
+              .agg(F.collect_list(F.struct("node", "component", "set")).alias("nodes")).checkpoint())
+    across = (blocks.alias("l").join(blocks.alias("r"), (F.col("l.band") == F.col("r.band")) & (F.col("l.part") <= F.col("r.part")))
+              .select(F.col("l.nodes").alias("left"), F.col("r.nodes").alias("right"), (F.col("l.part") < F.col("r.part")).alias("apart"))
+              .mapInArrow(_compare_blocks(minimum_percent), f"a {id_type}, b {id_type}").distinct().checkpoint())
+    links = links.union(across).union(_links(apart.distinct().checkpoint(), docs, shingle_words, minimum_percent))
 
     named = (nodes.select("print", "n_shingles", "node").join(components(links), "node", "left")
              .select("print", "n_shingles", F.coalesce("component", "node").alias("component_id")))

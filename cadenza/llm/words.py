@@ -7,6 +7,7 @@ no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -46,6 +47,43 @@ def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ups, downs, mix(np.arange(1, 257, dtype=np.uint64))[_LOWER]
 
 
+class Remembered(dict):
+    """Results by word, made by ``make``; words not used for long are forgotten.
+
+    At most twice ``limit`` results are held.
+    """
+
+    limit = 250_000
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict = {}
+
+    def __missing__(self, word: str) -> bytes:
+        out = self.older.get(word)
+        if out is None:
+            out = self.make(word)
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[word] = out
+        return out
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of ``text``, one row at least.
+
+    The arrays made from a batch are many times its size, so this bounds memory.
+    """
+    for batch in batches:
+        ends = text_bytes(batch["text"])[1]
+        row = 0
+        while row < len(batch):
+            after = max(row + 1, int(np.searchsorted(ends, ends[row] + most, "right")) - 1)
+            yield batch.slice(row, after - row)
+            row = after
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A string column's bytes and the offsets of its rows in them; null is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
