@@ -10,6 +10,7 @@ stretches of a block side by side, and no block needs another one.
 from __future__ import annotations
 
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -17,31 +18,56 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.llm.words import Remembered
 from cadenza.session import scratch_path
 
 BLOCK_IDS = 1 << 18     # a block closes once it holds so many ids
 STRETCH = 256           # ids between two checkpoints
 CODE_BITS = 17          # longest code, unless the vocabulary needs more
-REMEMBERED = 1_500_000  # words whose ids a worker keeps
+_PUNCTUATION = ".,;:!?*$%&#"
 
 
-class _WordIds(dict):
-    """The ids of every word seen, as 32-bit integers in bytes."""
+class _Letters(dict):
+    """What a tokenizer makes of a single letter before it merges."""
+
+    def __missing__(self, letter: str) -> str:
+        self[letter] = out = "".join(p for p, _ in self.split(self.normal(letter)))
+        return out
+
+
+class _WordIds(Remembered):
+    """The ids of every word seen, as 32-bit integers in bytes.
+
+    Most words are plain letters, or those with punctuation behind.  A tokenizer
+    that separates the two lets these skip its slower general steps.
+    """
+
+    limit = 700_000
 
     def __init__(self, tokenizer: str):
+        super().__init__()
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def __missing__(self, word: str) -> bytes:
-        t = self.tokenizer
-        if any(a in word for a in self.added):
-            ids = t.encode(word, add_special_tokens=False).ids
+        self.whole = Tokenizer.from_str(tokenizer)
+        self.added = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.normal, self.split = self.whole.normalizer.normalize_str, self.whole.pre_tokenizer.pre_tokenize_str
+        self.merge = self.whole.model.tokenize
+        self.letters = _Letters()
+        self.letters.normal, self.letters.split = self.normal, self.split
+        self.lower = self.normal("Ab,") == "ab," and [p for p, _ in self.split("ab,")] == ["ab", ","]
+
+    def make(self, word: str) -> bytes:
+        head = word.rstrip(_PUNCTUATION)
+        if self.lower and word.isascii() and word.isalpha():
+            ids = array("I", [x.id for x in self.merge(word.lower())]).tobytes()
+        elif self.lower and word.isalpha() and max(word) < "\u0300":  # letters that never combine
+            ids = array("I", [x.id for x in self.merge("".join(map(self.letters.__getitem__, word)))]).tobytes()
+        elif any(a in word for a in self.added):
+            ids = array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+        elif self.lower and head != word and head[-1:].isalpha():
+            ids = self[head] + self[word[len(head):]]
         else:
-            ids = [x.id for piece, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(word))
-                   for x in t.model.tokenize(piece)]
-        self[word] = out = np.array(ids, "<u4").tobytes()
-        return out
+            ids = array("I", [x.id for piece, _ in self.split(self.normal(word)) for x in self.merge(piece)]).tobytes()
+        return ids
 
 
 _words: dict[int, _WordIds] = {}
@@ -56,8 +82,6 @@ def _encode(tokenizer, end_id: int):
                 part = batch.slice(k, 1000)
                 ids = [b"".join(map(known.__getitem__, (text or "").replace("\n", " ").split(" "))) + end
                        for text in part["text"].to_pylist()]
-                if len(known) > REMEMBERED:
-                    known.clear()
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 before = start + np.cumsum(sizes) - sizes
                 yield pa.RecordBatch.from_arrays(
@@ -138,6 +162,8 @@ def unpack_bits(words: np.ndarray, checkpoints: np.ndarray, n: int, table: np.nd
 def _write_blocks(codebook):
     def write(batches):
         ids, lengths = codebook.value
+        if not len(ids):
+            return
         length_of, code_of = np.zeros(ids.max() + 1, np.int64), np.zeros(ids.max() + 1, np.uint64)
         length_of[ids], code_of[ids] = lengths, canonical_codes(lengths)
 
@@ -169,8 +195,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
     Documents go in ascending doc_id order (null first; rows of one doc_id in any
     order), each followed by ``end_id``.  A null or empty text has only that id.
-    The tokenizer must drop white space, so that words encode independently;
-    each worker then encodes a word once.  Other columns are ignored.
+    The tokenizer must normalise text and drop white space, so that words encode
+    independently; each worker then encodes a word once.  Other columns are ignored.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -182,8 +208,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
      .write.option("compression", "zstd").parquet(raw))
     encoded = spark.read.parquet(raw)
     # One row per id of the vocabulary at most.
-    counts = encoded.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    ids, n = counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
+    counts = encoded.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    ids, n = counts["id"].to_numpy(), counts["n"].to_numpy()
     order = np.argsort(ids)
     ids, n = ids[order], n[order]
     lengths = code_lengths(n, max(CODE_BITS, int(len(ids)).bit_length()))
