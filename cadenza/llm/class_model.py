@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.words import text_bytes, word_hashes, word_spans
+from cadenza.llm.words import small_batches, text_bytes, word_hashes, word_spans
 
 KNOWN = 500_000     # most words that every task holds
 CLUSTERED = 1500    # most frequent words, which get classes of their own choice
@@ -44,7 +44,7 @@ def _find(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
 def word_counts(docs: DataFrame) -> DataFrame:
     """All words of ``docs`` (text) as 64-bit hashes with their counts: (word, n)."""
     def count(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             words, n = np.unique(_tokens(batch["text"])[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -56,16 +56,16 @@ def _frequent_pairs(docs: DataFrame, words: np.ndarray) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(size * size, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             at = _find(_tokens(batch["text"])[0], words)
             # The token before a text's first is the end of another text.
             total += np.bincount(np.r_[np.searchsorted(words, END), at[:-1]] * size + at, minlength=size * size)
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
-    found = (docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
+    found = (docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
     out = np.zeros(size * size)
-    out[found["pair"].to_numpy(np.int64)] = found["n"]
+    out[found["pair"].to_numpy()] = found["n"].to_numpy()
     return out.reshape(size, size)
 
 
@@ -141,8 +141,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         if held + words > KNOWN:
             break
         held, least = held + words, n
-    top = counts.where(F.col("n") >= least).toPandas()
-    known, known_n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    top = counts.where(F.col("n") >= least).toArrow()
+    known, known_n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     if END not in known:
         known, known_n = np.r_[known, END], np.r_[known_n, 0]
     order = np.argsort(known)
@@ -172,7 +172,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         known, known_n, class_of, follows, emits = model.value
         n_of, plain = np.r_[known_n, 0], np.r_[np.log10(known_n + 1), 0]
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens, rows = _tokens(batch["text"])
             at = _find(tokens, known)
             own = class_of[at]

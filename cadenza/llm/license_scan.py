@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.words import ALPHANUMERIC, text_bytes, word_hashes, word_spans
+from cadenza.llm.words import ALPHANUMERIC, small_batches, text_bytes, word_hashes, word_spans
 
 # Phrases that name a licence outright.
 PHRASES = {
@@ -64,7 +64,7 @@ def _document_counts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """How many documents hold each of the given words."""
     def count(batches):
         total = np.zeros(len(words), np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, first = _split(batch["text"])
             found = _lookup(hashes, words)
             at = np.flatnonzero(found >= 0)
@@ -136,7 +136,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     named = [label for label, _ in templates]
 
     def scan(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, first = _split(batch["text"])
             found = _lookup(hashes, words)
             found = np.where(found >= 0, place[found], -1)

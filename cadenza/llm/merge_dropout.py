@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from cadenza.llm.words import Remembered
+
 VARIANTS = 4            # segmentations of a word under one seed; a document uses one of them
-REMEMBERED = 1_000_000  # segmentations that a worker keeps
 _SPACE = "\u2581"       # how vocabularies write a space
 _LITERAL = "\udc81"     # stands for that character where the source itself holds it
+_PUNCTUATION = ".,;:!?*$%&#"
 _CHUNKS = re.compile(f"{_SPACE}+[^{_SPACE}\n]*|\n|[^{_SPACE}\n]+")
 
 
@@ -36,7 +38,8 @@ def load_vocabulary(spark: SparkSession, model_file: str) -> Broadcast:
     of_byte = {int(model.id_to_piece(i)[3:5], 16): i for i in size if model.is_byte(i)}
     if len(of_byte) < 256 or any("\n" in p or _SPACE in p.lstrip(_SPACE) for p in pieces):
         raise ValueError("the vocabulary must have all bytes, and no piece that spans words or lines")
-    return spark.sparkContext.broadcast((pieces, rank, [of_byte[b] for b in range(256)]))
+    joints = {p[i:i + 2] for p in pieces for i in range(len(p) - 1)}
+    return spark.sparkContext.broadcast((pieces, rank, joints, [of_byte[b] for b in range(256)]))
 
 
 def segment(word: str, rank, dropout: float, key: int) -> list[str]:
@@ -71,22 +74,26 @@ def segment(word: str, rank, dropout: float, key: int) -> list[str]:
     return [p for p in parts if p is not None]
 
 
-class _Segments(dict):
+class _Segments(Remembered):
     """The piece ids of every word seen, as 32-bit integers in bytes."""
 
     def __init__(self, vocabulary: tuple, dropout: float, key: int):
-        self.pieces, self.rank, self.of_byte = vocabulary
+        super().__init__()
+        self.limit = 400_000 // VARIANTS
+        self.pieces, self.rank, self.joints, self.of_byte = vocabulary
         self.dropout, self.key = dropout, key
 
-    def __missing__(self, word: str) -> bytes:
+    def make(self, word: str) -> bytes:
+        head = word.rstrip(_PUNCTUATION)
+        if head and head != word and word[len(head) - 1:len(head) + 1] not in self.joints:
+            return self[head] + self[word[len(head):]]  # no piece spans the two
         ids = []
         for part in segment(word, self.rank.get, self.dropout, self.key):
             if part in self.pieces:
                 ids.append(self.pieces[part])
             else:
                 ids += [self.of_byte[b] for b in part.replace(_LITERAL, _SPACE).encode()]
-        self[word] = out = array("i", ids).tobytes()
-        return out
+        return array("i", ids).tobytes()
 
 
 def encode_pieces(text: Column, key: Column, vocabulary: Broadcast, dropout: float = 0.1, seed: int = 0) -> Column:
@@ -99,8 +106,6 @@ def encode_pieces(text: Column, key: Column, vocabulary: Broadcast, dropout: flo
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, variants: pa.Array) -> pa.Array:
-        if sum(map(len, known.values())) > REMEMBERED:
-            known.clear()
         out, sizes = [], []
         for text, variant in zip(texts, variants.to_pylist()):
             text = text.as_py()
@@ -130,7 +135,7 @@ def decode_pieces(ids: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         if not table:
-            pieces, _, of_byte = vocabulary.value
+            pieces, _, _, of_byte = vocabulary.value
             table.extend([b""] * (max(*of_byte, *pieces.values()) + 1))
             for piece, i in pieces.items():
                 table[i] = piece.replace(_SPACE, " ").encode()

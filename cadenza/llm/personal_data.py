@@ -43,7 +43,7 @@ INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff\u00ad"
 _WORD = "|".join(sorted(SPELLED, key=len, reverse=True))
 _DISGUISE = re.compile(
     rf"(?P<digits>(?:\bplus[ ]+)?\b(?:{_WORD})\b(?:[ -]+(?:{_WORD})\b){{2,}})"
-    r"|(?P<at>[ ]*[\[({][ ]*at[ ]*[\])}][ ]*|(?<=[A-Za-z0-9])[ ]+at[ ]+(?=[A-Za-z0-9-]+[ ]+dot[ ]+[A-Za-z]))"
+    r"|(?P<at>[ ]*[\[({][ ]*at[ ]*[\])}][ ]*|(?<=[A-Za-z0-9])[ ]+at[ ]+(?!(?:the|an?|this|that)[ ])(?=[A-Za-z0-9-]+[ ]+dot[ ]+[A-Za-z]))"
     r"|(?P<dot>[ ]*[\[({][ ]*dot[ ]*[\])}][ ]*|(?<=[A-Za-z0-9])[ ]+dot[ ]+(?=[A-Za-z0-9]))"
     rf"|(?P<sign>[\uff01-\uff5e\u0660-\u0669\u06f0-\u06f9{''.join(LOOKALIKES)}{INVISIBLE}])", re.IGNORECASE)
 # What every disguise needs at least; most texts hold none of it.
