@@ -103,7 +103,9 @@ def exchange_classes(pairs: np.ndarray, fixed: list[int], classes: int = CLASSES
             diagonal = joint[options, options]
             gain += (xlogx(diagonal + out[options] + into[options] + self_pairs) + xlogx(diagonal)
                      - xlogx(diagonal + out[options]) - xlogx(diagonal + into[options]))
-            for side, own in ((joint.sum(1)[options], out.sum() + self_pairs), (joint.sum(0)[options], into.sum() + self_pairs)):
+            # What other words have to do with this one counts for their classes whichever it joins.
+            for side, own in (((joint.sum(1) + into)[options], out.sum() + self_pairs),
+                              ((joint.sum(0) + out)[options], into.sum() + self_pairs)):
                 gain -= xlogx(side + own) - xlogx(side)
             new = options[gain.argmax()]
             joint[new] += out
