@@ -44,9 +44,10 @@ def java_trim(c: Column | str) -> Column:
 
 
 # One quoted item of a list literal: single or double quotes, a backslash
-# escaping the next character.
-_QUOTED_ITEM = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
-_LIST_LITERAL = r"^\[(?:" + _QUOTED_ITEM + r"(?:, " + _QUOTED_ITEM + r")*)?\]$"
+# escaping the next character.  Possessive groups never step back, so a list of
+# any length is read without deep recursion.
+_QUOTED_ITEM = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+_LIST_LITERAL = r"^\[(?:" + _QUOTED_ITEM + r"(?:, " + _QUOTED_ITEM + r")*+)?\]\z"
 
 
 def parsed_credit_names(artists: Column | str) -> Column:

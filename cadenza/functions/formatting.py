@@ -29,6 +29,6 @@ def float32_percent(part: Column | str, total: Column | str) -> Column:
     Each float step is evaluated in double and rounded to float, which gives the
     correctly rounded float result for a single division or multiplication.
     """
-    ratio = (_col(part).cast("double") / _col(total).cast("double")).cast("float")
+    ratio = (_col(part).cast("float").cast("double") / _col(total).cast("float").cast("double")).cast("float")
     pct = (ratio.cast("double") * F.lit(100.0)).cast("float")
     return F.round(pct.cast("double"), 0).cast("bigint")

@@ -69,6 +69,18 @@ def artist_shortest_songs(spark: SparkSession, folder: str) -> DataFrame:
     return A.artist_shortest_songs(tracks_of(spark, folder))
 
 
+def artist_yearly_credits(spark: SparkSession, folder: str) -> DataFrame:
+    return A.artist_yearly_credits(tracks_of(spark, folder))
+
+
+def artist_collaborations(spark: SparkSession, folder: str) -> DataFrame:
+    return A.artist_collaborations(tracks_of(spark, folder))
+
+
+def genre_popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return G.genre_popularity_drift(genres_of(spark, folder), read_genre_lines(spark, folder))
+
+
 def artist_summary(spark: SparkSession, folder: str) -> DataFrame:
     return A.artist_summary(tracks_of(spark, folder))
 

@@ -19,18 +19,28 @@ from pyspark.sql import functions as F
 from cadenza.functions.credits import credit_names
 
 MAX_ITEMS_TRACKED = 10000
+FILL_BUCKETS = 1024    # names at hand for places that the sketch leaves open
 HLL_LG_CONFIG_K = 16   # log2 of the HyperLogLog bucket count
 
 
 def approx_top_artists(tracks: DataFrame, k: int = 10,
                        max_items_tracked: int = MAX_ITEMS_TRACKED) -> DataFrame:
-    """Approximate ``k`` most credited names: artist, n_songs_est (descending)."""
+    """Approximate ``k`` most credited names: artist, n_songs_est (descending).
+
+    The sketch names only artists it is sure of, which can be none where credits
+    are spread evenly.  The smallest name of each of many hash buckets fills the
+    places left, with an estimate of 1: names that the sketch leaves out have
+    counts within its error.
+    """
     credits = tracks.select(F.explode(credit_names("artists")).alias("artist"))
     top = credits.agg(F.expr(f"approx_top_k(artist, {int(k)}, {int(max_items_tracked)})")
                       .alias("top"))
-    return (top.select(F.explode("top").alias("t"))
-            .select(F.col("t.item").alias("artist"), F.col("t.count").cast("bigint").alias("n_songs_est"))
-            .orderBy(F.desc("n_songs_est"), F.asc("artist")))
+    sure = (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("artist"), F.col("t.count").cast("bigint").alias("n_songs_est")))
+    others = (credits.groupBy(F.pmod(F.xxhash64("artist"), F.lit(max(FILL_BUCKETS, 100 * k))))
+              .agg(F.min("artist").alias("artist")).select("artist", F.lit(1).cast("bigint").alias("n_songs_est")))
+    return (sure.union(others).groupBy("artist").agg(F.max("n_songs_est").alias("n_songs_est"))
+            .orderBy(F.desc("n_songs_est"), F.asc("artist")).limit(k))
 
 
 def approx_top_popular_artists(tracks: DataFrame, k: int = 10,

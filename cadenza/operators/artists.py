@@ -159,6 +159,27 @@ def artist_summary(tracks: DataFrame, after: int = RECENT_AFTER) -> DataFrame:
     )
 
 
+def artist_yearly_credits(tracks: DataFrame) -> DataFrame:
+    """Credits per name and release year: artist, release_year, n_credits.
+
+    The year comes from the release date; tracks without one give no credits.
+    """
+    return (tracks.select(F.explode(credit_names("artists")).alias("artist"), release_year("release_date").alias("release_year"))
+            .where("release_year is not null").groupBy("artist", "release_year").agg(F.count("*").alias("n_credits")))
+
+
+def artist_collaborations(tracks: DataFrame) -> DataFrame:
+    """Pairs of artists credited on the same tracks: artist_a, artist_b, n_tracks.
+
+    Names are read from the list literal.  Each track id counts once, each pair is
+    named in code-point order, and a name listed twice on a track is one.  Pairs are
+    made within a track's own list, so nothing is joined.
+    """
+    lists = tracks.dropDuplicates(["id"]).select(F.array_distinct(parsed_credit_names("artists")).alias("names"))
+    return (lists.select("names", F.explode("names").alias("artist_a"))
+            .select("artist_a", F.explode(F.filter("names", lambda n: n > F.col("artist_a"))).alias("artist_b"))
+            .groupBy("artist_a", "artist_b").agg(F.count("*").alias("n_tracks")))
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the rankings return, used by the
 # test suite to check the Spark plans against an independent engine over the

@@ -6,7 +6,7 @@ take two places and case or spacing variants of a name are different genres.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.ranking import top_k
@@ -36,3 +36,20 @@ MOST_DANCEABLE_GENRES_SQL = """
 SELECT genre, danceability FROM genres WHERE danceability IS NOT NULL
 ORDER BY danceability DESC, genre LIMIT 5
 """
+
+
+def genre_popularity_drift(genres: DataFrame, delivered: DataFrame) -> DataFrame:
+    """How far each genre's popularity has moved in its newest delivered summary.
+
+    ``delivered`` are valid genre lines.  Returns genre, old_popularity,
+    new_popularity, change and move_rank (1 for the largest move; equal moves share
+    a rank) for genres with a finite popularity on both sides.
+    """
+    newest = (delivered.groupBy("genre")
+              .agg(F.max_by("popularity", F.struct("delivered_at", "line_no", "file_name")).alias("new_popularity")))
+    finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
+    return (genres.select("genre", F.col("popularity").alias("old_popularity")).distinct().join(newest, "genre")
+            .where(finite("old_popularity") & finite("new_popularity"))
+            .withColumn("change", F.col("new_popularity") - F.col("old_popularity"))
+            # One row per genre: a table of a few thousand rows at most.
+            .withColumn("move_rank", F.rank().over(Window.orderBy(F.desc(F.abs("change")))).cast("long")))

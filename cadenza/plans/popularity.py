@@ -77,10 +77,19 @@ def train_test_split(tracks: DataFrame, seed: int = SEED,
     return assign_split(tracks, seed, test_share).select("id", "split").distinct()
 
 
+def _varies(c: Column) -> Column:
+    """Whether a column holds two different values.
+
+    A computed deviation cannot tell: merging partial results leaves a constant
+    column with a tiny one.
+    """
+    return F.min(c) < F.max(c)
+
+
 def _corr(x: str, y: str = "popularity") -> Column:
     # Population Pearson correlation; null (not an error) for a constant column.
     xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
-    return F.try_divide(F.covar_pop(xd, yd), F.stddev_pop(xd) * F.stddev_pop(yd))
+    return F.when(_varies(xd) & _varies(yd), F.try_divide(F.covar_pop(xd, yd), F.stddev_pop(xd) * F.stddev_pop(yd)))
 
 
 def feature_correlations(split_tracks: DataFrame) -> DataFrame:
@@ -199,8 +208,8 @@ def regression_metrics(predictions: DataFrame) -> DataFrame:
     err = F.col("label") - F.col("prediction")
     agg = predictions.groupBy("model", "split").agg(
         F.avg(err * err).alias("mse"),
-        F.var_pop("label").alias("_vl"),
-        F.var_pop("prediction").alias("_vp"),
+        F.when(_varies(F.col("label")), F.var_pop("label")).alias("_vl"),
+        F.when(_varies(F.col("prediction")), F.var_pop("prediction")).alias("_vp"),
     )
     return agg.select(
         "model", "split", "mse",

@@ -31,11 +31,11 @@ from pyspark.sql import types as T
 from cadenza.schemas import GENRE_COLUMNS, TRACK_COLUMNS
 
 # Decimal or exponent numbers, or NaN, for double fields.
-DOUBLE_PATTERN = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)$"
+DOUBLE_PATTERN = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
 # Optionally signed decimal digits for integer fields (range checked by the cast).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -69,17 +69,13 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(parses, value) for one field text according to its type."""
+def _typed(text: Column, dtype: T.DataType) -> Column:
+    """The value of one field's text; null where it does not parse as its type."""
     if isinstance(dtype, T.StringType):
-        return F.lit(True), text
+        return text
     t = F.trim(text)
-    if isinstance(dtype, T.DoubleType):
-        ok = t.rlike(DOUBLE_PATTERN)
-        return ok, F.when(ok, t.try_cast("double"))
-    value = t.try_cast(dtype.simpleString())
-    ok = t.rlike(INTEGER_PATTERN) & value.isNotNull()
-    return ok, F.when(ok, value)
+    pattern = DOUBLE_PATTERN if isinstance(dtype, T.DoubleType) else INTEGER_PATTERN
+    return F.when(t.rlike(pattern), t.try_cast(dtype.simpleString()))
 
 
 def delivery_headers(lines: DataFrame, fmt: LineFormat) -> DataFrame:
@@ -111,10 +107,13 @@ def parse_lines(lines: DataFrame, fmt: LineFormat, include_header: bool = False,
                            F.split(body, re.escape(fmt.separator), -1).alias("_fields"))
     parsed = (prepared.join(headers, ["file_name", "delivered_at"], "left")
               .withColumn("header_ok", F.coalesce(F.col("header_ok"), F.lit(False))))
-    typed = [_typed(_field(F.col("_fields"), i), dtype) for i, (_, dtype) in enumerate(fmt.columns)]
-    all_ok = typed[0][0]
-    for ok, _ in typed[1:]:
-        all_ok = all_ok & ok
+    # Values are made once, as columns; the status and the result both read them.
+    typed = {f"_{name}": _typed(_field(F.col("_fields"), i), dtype) for i, (name, dtype) in enumerate(fmt.columns)}
+    parsed = parsed.withColumns(typed)
+    all_ok = F.lit(True)
+    for name, dtype in fmt.columns:
+        if not isinstance(dtype, T.StringType):
+            all_ok = all_ok & F.col(f"_{name}").isNotNull()
     status = (F.when(F.col("line_no") == 0, "header")
               .when(F.col("_body") == "", "blank")
               .when(~F.col("header_ok"), "bad_header")
@@ -125,7 +124,7 @@ def parse_lines(lines: DataFrame, fmt: LineFormat, include_header: bool = False,
     valid = F.col("status") == "valid"
     return with_status.select(
         "file_name", "line_no", "delivered_at", "line", "header_ok", "status",
-        *[F.when(valid, value).alias(name) for (_, value), name in zip(typed, fmt.names)])
+        *[F.when(valid, F.col(f"_{name}")).alias(name) for name in fmt.names])
 
 
 def valid_rows(parsed: DataFrame, fmt: LineFormat) -> DataFrame:
@@ -175,11 +174,11 @@ def _duck_parse_sql(table: str, fmt: LineFormat, include_header: bool = False) -
             fields.append(f"{raw} AS {name}")
             continue
         if isinstance(dtype, T.DoubleType):
-            ok = f"coalesce(regexp_full_match({t}, '{DOUBLE_PATTERN[1:-1]}'), false)"
+            ok = f"coalesce(regexp_full_match({t}, '{DOUBLE_PATTERN[1:-2]}'), false)"
             fields.append(f"CASE WHEN {ok} THEN CAST({t} AS DOUBLE) END AS {name}")
         else:
             sql_t = "BIGINT" if isinstance(dtype, T.LongType) else "INTEGER"
-            ok = (f"(coalesce(regexp_full_match({t}, '{INTEGER_PATTERN[1:-1]}'), false) "
+            ok = (f"(coalesce(regexp_full_match({t}, '{INTEGER_PATTERN[1:-2]}'), false) "
                   f"AND TRY_CAST({t} AS {sql_t}) IS NOT NULL)")
             fields.append(f"CASE WHEN {ok} THEN TRY_CAST({t} AS {sql_t}) END AS {name}")
         checks.append(ok)

@@ -109,11 +109,18 @@ class DeliveryStream:
     def checkpoint(self) -> str:
         return self._path("_checkpoint")
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+    def _read(self, name: str, schema: T.StructType, required: bool = False) -> DataFrame:
+        """A table of the stream's state; empty before its first batch.
+
+        With ``required`` a missing table is an error: lines that were landed in
+        earlier batches would otherwise land again.
+        """
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
             return self.spark.read.schema(full).parquet(self._path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if required or error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], full)
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
@@ -147,14 +154,10 @@ class DeliveryStream:
         new = None
         try:
             self._write(rejected_rows(parsed), "rejects", batch_id)
-            # Only lines of files in this batch can repeat earlier ones.  The
-            # batch's file names (bounded by the trigger size) are pushed into
-            # the scan of earlier landed lines, which are stored sorted by
-            # file name, so Parquet statistics skip unrelated row groups.
-            files = [r[0] for r in known.select("file_name").distinct().collect()]
-            earlier = (self._read("landed", _landed_schema())
-                       .where((F.col("batch_id") < batch_id) & F.col("file_name").isin(files))
-                       .select(*LANDED_KEY))
+            # Only lines of files in this batch can repeat earlier ones.
+            earlier = (self._read("landed", _landed_schema(), required=batch_id > 0)
+                       .where(F.col("batch_id") < batch_id).select(*LANDED_KEY)
+                       .join(known.select("file_name").distinct(), "file_name", "left_semi"))
             new = (first_delivery(valid_rows(parsed, TRACK_LINES))
                    .join(earlier, LANDED_KEY, "left_anti")
                    .select("file_name", "line_no", "delivered_at", *TRACK_NAMES)).persist()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
+import pytest
 from hypothesis import strategies as st
 
 from cadenza.operators import artists as A
@@ -27,8 +29,11 @@ def _frame(spark, rows, partitions=None):
 @given(rows=ROWS)
 def test_partitioning_popular_subset_and_shares(spark, rows):
     one, many = _frame(spark, rows), _frame(spark, rows, partitions=5)
-    for op in (A.artist_song_counts, A.artist_song_counts_recent, Y.most_danceable_years):
+    for op in (A.artist_song_counts, A.artist_song_counts_recent):
         assert [tuple(r) for r in op(one).collect()] == [tuple(r) for r in op(many).collect()]
+    # Means depend on the order of adding in their last digits, and so may near ties.
+    means = [[r["danceability"] if "danceability" in r else r[1] for r in Y.most_danceable_years(df).collect()] for df in (one, many)]
+    assert means[0] == pytest.approx(means[1])
     all_counts = {r["artist"]: r["n_songs"] for r in A.artist_summary(one).collect()}
     for r in A.artist_summary(one).collect():
         assert r["n_popular"] <= all_counts[r["artist"]]
