@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from array import array
 from heapq import heapify, heappop, heappush
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ def load_vocabulary(spark: SparkSession, model_file: str) -> Broadcast:
     if len(of_byte) < 256 or any("\n" in p or _SPACE in p.lstrip(_SPACE) for p in pieces):
         raise ValueError("the vocabulary must have all bytes, and no piece that spans words or lines")
     joints = {p[i:i + 2] for p in pieces for i in range(len(p) - 1)}
-    return spark.sparkContext.broadcast((pieces, rank, joints, [of_byte[b] for b in range(256)]))
+    return spark.sparkContext.broadcast((crc32(model.serialized_model_proto()), pieces, rank, joints, [of_byte[b] for b in range(256)]))
 
 
 def segment(word: str, rank, dropout: float, key: int) -> list[str]:
@@ -79,8 +80,8 @@ class _Segments(Remembered):
 
     def __init__(self, vocabulary: tuple, dropout: float, key: int):
         super().__init__()
-        self.limit = 400_000 // VARIANTS
-        self.pieces, self.rank, self.joints, self.of_byte = vocabulary
+        self.limit = 240_000 // VARIANTS
+        _, self.pieces, self.rank, self.joints, self.of_byte = vocabulary
         self.dropout, self.key = dropout, key
 
     def make(self, word: str) -> bytes:
@@ -96,34 +97,43 @@ class _Segments(Remembered):
         return array("i", ids).tobytes()
 
 
+# A worker's words under the settings used last, kept from task to task.
+_known: dict[tuple, list[_Segments]] = {}
+
+
+def _encode(texts: pa.Array, variants: pa.Array, known: list[_Segments]) -> pa.Array:
+    out, sizes = [], []
+    for text, variant in zip(texts.to_pylist(), variants.to_pylist()):
+        ids = b""
+        if text:
+            text = _SPACE + text.replace(_SPACE, _LITERAL).replace(" ", _SPACE)
+            if _SPACE * 2 in text:
+                words = _CHUNKS.findall(text)
+            else:
+                words = text.replace(_SPACE, " " + _SPACE).replace("\n", " \n ").split(" ")
+            ids = b"".join(map(known[variant].__getitem__, words))
+        out.append(ids)
+        sizes.append(None if text is None else len(ids) // 4)
+    ends = np.cumsum([0] + [s or 0 for s in sizes]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), "<i4")),
+                                    mask=pa.array([s is None for s in sizes]))
+
+
 def encode_pieces(text: Column, key: Column, vocabulary: Broadcast, dropout: float = 0.1, seed: int = 0) -> Column:
     """A text's piece ids, array<int>; ``key`` picks the variant of its segmentation.
 
     The same text, key and seed always give the same ids.  A null text has null
     ids and an empty one none.  Every text decodes to itself.
     """
-    known: dict = {}
-
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, variants: pa.Array) -> pa.Array:
-        out, sizes = [], []
-        for text, variant in zip(texts, variants.to_pylist()):
-            text = text.as_py()
-            if variant not in known:
-                known[variant] = _Segments(vocabulary.value, dropout, seed * VARIANTS + variant)
-            ids = b""
-            if text:
-                text = _SPACE + text.replace(_SPACE, _LITERAL).replace(" ", _SPACE)
-                if _SPACE * 2 in text:
-                    words = _CHUNKS.findall(text)
-                else:
-                    words = text.replace(_SPACE, " " + _SPACE).replace("\n", " \n ").split(" ")
-                ids = b"".join(map(known[variant].__getitem__, words))
-            out.append(ids)
-            sizes.append(None if text is None else len(ids) // 4)
-        ends = np.cumsum([0] + [s or 0 for s in sizes]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), "<i4")),
-                                        mask=pa.array([s is None for s in sizes]))
+        how = (vocabulary.value[0], dropout, seed)
+        if how not in _known:
+            _known.clear()
+            _known[how] = [_Segments(vocabulary.value, dropout, seed * VARIANTS + v) for v in range(VARIANTS)]
+        parts = [_encode(texts.slice(k, 500), variants.slice(k, 500), _known[how]) for k in range(0, len(texts), 500)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
     # So marked, Spark does not run it again for each use of its result.
     return encode.asNondeterministic()(text, F.pmod(F.xxhash64(F.lit(seed), key), F.lit(VARIANTS)))
 
@@ -135,7 +145,7 @@ def decode_pieces(ids: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         if not table:
-            pieces, _, _, of_byte = vocabulary.value
+            _, pieces, _, _, of_byte = vocabulary.value
             table.extend([b""] * (max(*of_byte, *pieces.values()) + 1))
             for piece, i in pieces.items():
                 table[i] = piece.replace(_SPACE, " ").encode()
