@@ -16,10 +16,12 @@ from cadenza.llm.near_duplicates import near_duplicates
 from cadenza.llm.personal_data import KINDS, find_personal_data, span_text
 from cadenza.llm.token_files import read_token_files, write_token_files
 from cadenza.llm.vector_search import nearest_vectors
+from cadenza.llm.words import prepare_session
 from cadenza.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    prepare_session(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # Bytes that belong to words.  Bytes from 0x80 up are parts of non-ASCII letters.
 SPACED = np.ones(256, bool)
@@ -70,6 +71,15 @@ class Remembered(dict):
         return out
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python in batches of a few megabytes.
+
+    Texts are long, and both sides hold several copies of a batch.  The setting
+    applies to what the session runs from then on, as results are computed late.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of ``text``, one row at least.
 
