@@ -80,7 +80,7 @@ class _Segments(Remembered):
 
     def __init__(self, vocabulary: tuple, dropout: float, key: int):
         super().__init__()
-        self.limit = 240_000 // VARIANTS
+        self.limit = 120_000 // VARIANTS
         _, self.pieces, self.rank, self.joints, self.of_byte = vocabulary
         self.dropout, self.key = dropout, key
 

@@ -80,7 +80,7 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of ``text``, one row at least.
 
     The arrays made from a batch are many times its size, so this bounds memory.
