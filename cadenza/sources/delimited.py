@@ -257,9 +257,10 @@ def read_delimited(spark, path: str, fmt: LineFormat, strict: bool = False) -> D
     n_fields = F.size(F.split(F.col("_malformed"), re.escape(fmt.separator), -1))
     short = F.col("_malformed").isNotNull() & (n_fields < len(fmt.columns))
     typed = [_typed(F.col(name), dtype) for name, dtype in fmt.columns]
-    all_ok = typed[0][0]
-    for ok, _ in typed[1:]:
-        all_ok = all_ok & ok
+    all_ok = F.lit(True)
+    for value, (_, dtype) in zip(typed, fmt.columns):
+        if not isinstance(dtype, T.StringType):
+            all_ok = all_ok & value.isNotNull()
     status = F.when(short, "short_row").when(~all_ok, "bad_value").otherwise("valid")
     checked = raw.withColumn("_status", status)
     if strict:
@@ -267,7 +268,7 @@ def read_delimited(spark, path: str, fmt: LineFormat, strict: bool = False) -> D
         if bad:
             raise MalformedLinesError(f"invalid record in {bad[0]['_file']}: {bad[0]['_status']}")
     return checked.where(F.col("_status") == "valid").select(
-        *[value.alias(name) for (_, value), name in zip(typed, fmt.names)])
+        *[value.alias(name) for value, name in zip(typed, fmt.names)])
 
 
 def read_tracks_text(spark, path: str, strict: bool = False) -> DataFrame:
