@@ -117,14 +117,12 @@ def _trees(most_copies: int):
 
 
 def _blocks(batches):
-    place = 0
     for batch in batches:
         for k in range(0, len(batch), BLOCK):
             part = batch.slice(k, BLOCK)
             yield pa.RecordBatch.from_pylist([{
                 "block": TaskContext.get().partitionId(), "query_ids": part["vec_id"].to_numpy().tobytes(),
                 "queries": _matrix(part["embedding"]).tobytes()}])
-            place += 1
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float = 1.0) -> DataFrame:
@@ -148,9 +146,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, factor:
 
     asked = valid(queries)
     blocks = max(1, -(-asked.count() // (BLOCK // 2)))
-    asked = asked.repartition(blocks).mapInArrow(_blocks, "block long, query_ids binary, queries binary")
+    # Few query blocks alone would keep few tasks busy, so each meets the trees in several groups.
+    groups = -(-4 * spark.sparkContext.defaultParallelism // blocks)
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
+    asked = (asked.repartition(blocks).mapInArrow(_blocks, "block long, query_ids binary, queries binary")
+             .withColumn("group", numbers(groups)).repartition(blocks * groups, "block", "group"))
     trees = (valid(vectors).mapInArrow(_trees(k + 1), "ids binary, vectors binary, inner binary, outer binary")
-             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))))
+             .withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups))).withColumn("block", numbers(blocks))
+             .repartition(blocks * groups, "block", "group"))
 
     def search(batches):
         for batch in batches:
@@ -172,7 +175,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, factor:
                 yield pa.RecordBatch.from_arrays([pa.array(query_ids[q[keep]]), pa.array(ids[at[keep]]), pa.array(score[keep])],
                                                  ["query_id", "vec_id", "score"])
 
-    near = trees.join(asked, "block").mapInArrow(search, "query_id long, vec_id long, score double")
+    near = trees.join(asked, ["block", "group"]).mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
