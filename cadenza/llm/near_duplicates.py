@@ -8,9 +8,9 @@ are candidates; their similarity is first estimated from the packed bits, correc
 for chance agreement, and then confirmed on the full sets.
 
 Pairs within a group are not enumerated.  Each band bucket first compares its
-members with its most central one only, which joins nearly every real group;
-afterwards only members of one bucket that are still in different groups are
-compared, large buckets in blocks, so no link between two groups is missed.
+members with its most central one only, then with another one, which joins nearly
+every real group; afterwards only members of one bucket that are still in different
+groups are compared, large buckets in blocks, so no link between two groups is missed.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.words import mix, small_batches, text_bytes, word_hashes, word_spans
@@ -30,6 +30,7 @@ BITS = 2              # low bits kept of each minimum
 BANDS, ROWS = 32, 4   # at similarity 0.8 a pair misses every band with chance 5e-8
 CROWD = 64            # a band bucket of more nodes is compared in blocks
 BLOCK = 256           # nodes in such a block
+BLOCK_SHINGLES = 1 << 20  # and their shingles; both on average
 SLOTS = 1 << 20
 _WORDS = MINIMA // 64
 
@@ -213,6 +214,37 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _centre_pairs(members: DataFrame, order: Column) -> DataFrame:
+    """Pairs (a, b) of each bucket's centre, the node last in ``order``, and its members in other components."""
+    centres = (members.groupBy("band").agg(F.max(F.struct(order.alias("order"), "node", "component")).alias("centre"))
+               .select("band", F.col("centre.node").alias("centre"), F.col("centre.component").alias("own")))
+    return (members.join(centres, "band").where("component <> own")
+            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+
+
+def _mixed_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members with their components anew, of buckets that still hold several."""
+    members = members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least <> most").select("band"))
+    return members.join(mixed, "band")
+
+
+def _blocks(members: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Crowded buckets cut into blocks of limited size: (band, main, part, nodes).
+
+    ``main`` tells the blocks of the bucket's largest component from the others.
+    """
+    main = (members.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
+            .agg(F.max(F.struct("n", "component"))["component"].alias("largest")))
+    members = members.join(main, "band").withColumn("main", F.col("component") == F.col("largest"))
+    parts = members.groupBy("band", "main").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("parts"))
+    members = members.join(parts, ["band", "main"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    return (members.join(_sets(members, docs, width), "node").groupBy("band", "main", "part")
+            .agg(F.collect_list(F.struct("node", "component", "set")).alias("nodes")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: int = 80) -> DataFrame:
     """Near-duplicate groups of ``docs`` (doc_id, text): one row per document.
 
@@ -233,37 +265,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: in
              .agg(F.min("doc_id").alias("node"), F.first("bits").alias("bits"), F.first("bands").alias("bands"))
              .where("node is not null").checkpoint())
 
-    members = nodes.select("node", F.explode("bands").alias("band"))
+    members = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     crowds = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = members.join(crowds, "band").checkpoint()
     rank = members.groupBy("node").agg(F.sum("size").alias("centrality"))
-    centres = (members.join(rank, "node").groupBy("band")
-               .agg(F.max(F.struct("centrality", "node"))["node"].alias("centre")))
-    pairs = (members.join(centres, "band").where("node <> centre")
-             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-             .join(nodes.select(F.col("node").alias("a"), F.col("bits").alias("left_bits")), "a")
-             .join(nodes.select(F.col("node").alias("b"), F.col("bits").alias("right_bits")), "b")
-             .where(_alike("left_bits", "right_bits", minimum_percent)).select("a", "b"))
-    links = _links(pairs.checkpoint(), docs, shingle_words, minimum_percent)
-
-    grouped = (members.join(components(links), "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
-    mixed = (grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .where("least <> most").select("band"))
-    grouped = grouped.join(mixed, "band").checkpoint()
+    members = members.join(rank, "node").withColumn("component", F.col("node"))
+    links = None
+    # One centre for most of a group's buckets joins its core; one of its own for each bucket reaches the rest.
+    for order in (F.col("centrality"), F.xxhash64("node", "band")):
+        pairs = _centre_pairs(members, order).join(nodes.select(F.col("node").alias("a"), F.col("bits").alias("left_bits")), "a")
+        pairs = (pairs.join(nodes.select(F.col("node").alias("b"), F.col("bits").alias("right_bits")), "b")
+                 .where(_alike("left_bits", "right_bits", minimum_percent)).select("a", "b"))
+        found = _links(pairs.checkpoint(), docs, shingle_words, minimum_percent)
+        links = found if links is None else links.union(found)
+        members = _mixed_buckets(members, components(links)).checkpoint()
+
     crowded = F.col("size") > CROWD
-    small = grouped.where(~crowded).join(nodes.select("node", "bits", "bands"), "node").checkpoint()
+    small = members.where(~crowded).join(nodes.select("node", "bits", "bands"), "node").checkpoint()
     apart = (small.alias("l").join(small.alias("r"), (F.col("l.band") == F.col("r.band"))
                                      & (F.col("l.node") < F.col("r.node")) & (F.col("l.component") != F.col("r.component"))
                                      & _alike("l.bits", "r.bits", minimum_percent)
                                      & (F.array_intersect("l.bands", "r.bands")[0] == F.col("l.band")))
              .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")))
-    crowds = grouped.where(crowded)
-    blocks = (crowds.join(_sets(crowds, docs, shingle_words), "node")
-              .groupBy("band", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("part"))
-              .agg(F.collect_list(F.struct("node", "component", "set")).alias("nodes")).checkpoint())
-    across = (blocks.alias("l").join(blocks.alias("r"), (F.col("l.band") == F.col("r.band")) & (F.col("l.part") <= F.col("r.part")))
-              .select(F.col("l.nodes").alias("left"), F.col("r.nodes").alias("right"), (F.col("l.part") < F.col("r.part")).alias("apart"))
+    blocks = _blocks(members.where(crowded), docs, shingle_words).checkpoint()
+    # Members of a bucket's main component are joined already, so they only meet the others.
+    left, right = F.struct("l.main", "l.part"), F.struct("r.main", "r.part")
+    across = (blocks.alias("l").join(blocks.alias("r"), (F.col("l.band") == F.col("r.band")) & ~F.col("l.main") & (left <= right))
+              .select(F.col("l.nodes").alias("left"), F.col("r.nodes").alias("right"), (left < right).alias("apart"))
               .mapInArrow(_compare_blocks(minimum_percent), f"a {id_type}, b {id_type}").distinct().checkpoint())
     links = links.union(across).union(_links(apart.distinct().checkpoint(), docs, shingle_words, minimum_percent))
 
