@@ -285,7 +285,7 @@ def explicit_share_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalogue_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return R.catalogue_reports(tracks_of(spark, folder), genres_of(spark, folder))
+    return R.catalogue_reports(tracks_of(spark, folder), genres_of(spark, folder), model_metric_lines(spark, folder))
 
 
 # -- jobs that write --------------------------------------------------------

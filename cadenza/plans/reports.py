@@ -114,14 +114,20 @@ def _yearly(report: str, df: DataFrame) -> DataFrame:
     return _lines(report, with_rank(df, F.asc("year")), F.col("line"))
 
 
-def catalogue_reports(tracks: DataFrame, genres: DataFrame) -> DataFrame:
-    """Every report's lines in one DataFrame: report, rank, line."""
+def catalogue_reports(tracks: DataFrame, genres: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """Every report's lines in one DataFrame: report, rank, line.
+
+    ``scores``, if given, are the model score lines (position, line) to add.
+    """
+    models = [] if scores is None else [
+        scores.select(F.lit("popularity_models").alias("report"), F.col("position").alias("rank"), "line")]
     return _union([
         artist_song_lines(tracks),
         artist_duration_lines(tracks),
         ranking_pair_lines(tracks, genres),
         _yearly("energy_popularity_by_year", energy_verdict_lines(tracks)),
         _yearly("explicit_share_by_year", explicit_share_lines(tracks)),
+        *models,
     ])
 
 

@@ -58,3 +58,11 @@ def test_write_reports_one_folder_each(spark, tmp_path):
     text = "".join(p.read_text() for p in (out / "report=artist_song_counts").glob("part-*"))
     assert text.splitlines() == ["A released 2 songs", "B released 1 songs"]
     assert spark.read.text(str(out)).where(F.col("report") == "most_popular_genres").count() == 1
+
+
+def test_catalogue_reports_add_model_scores_in_order(spark):
+    tracks = tracks_df(spark, [track("a", "['A']")])
+    genres = genres_df(spark, [("jazz", 0.5, 70.0)])
+    scores = spark.createDataFrame([(2, "second"), (1, "first")], "position int, line string")
+    lines = R.catalogue_reports(tracks, genres, scores).where("report = 'popularity_models'").orderBy("rank")
+    assert [tuple(r) for r in lines.collect()] == [("popularity_models", 1, "first"), ("popularity_models", 2, "second")]
