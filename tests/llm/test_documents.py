@@ -222,6 +222,25 @@ def test_word_counts_and_class_model(spark, docs, monkeypatch):
     assert score_texts(docs, _empty(docs)).count() == len(tokens)
 
 
+def test_rare_words_have_classes_too(spark, monkeypatch):
+    from cadenza.llm import class_model
+    monkeypatch.setattr(class_model, "CLUSTERED", 11)
+    r = random.Random(3)
+    # Made-up texts of two kinds, which share no words; each rare word occurs once.
+    texts = [" ".join([*r.choices([f"{kind}{i}" for i in range(5)], k=20), f"rare{kind}{k}", *r.choices([f"{kind}{i}" for i in range(5)], k=20)])
+             for k in range(60) for kind in "ab"]
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = [(1, "a1 a2 rarea7 a3"), (2, "a1 a2 rareb7 a3"), (3, "b1 rareb1 rareb2 b3"), (4, "b1 rarea1 rarea2 b3"), (5, "a1 new a2")]
+    scores = []
+    for known in (12, 1000):
+        monkeypatch.setattr(class_model, "KNOWN", known)
+        found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), training).orderBy("doc_id").collect()
+        assert found[0].base_score == pytest.approx(found[1].base_score) and found[0].score > found[1].score + 1
+        assert found[2].score > found[3].score + 1
+        scores.append([x.score for x in found])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.zeros((9, 9))
     for a in (1, 2, 3):
