@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Drop documents that benchmark passages make up a twentieth of, or more."""
     prepare_session(spark)
     patterns = share_patterns(spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.where(~contamination(F.col("text"), patterns)["contaminated"])
+    return contamination(docs, patterns).where(~F.col("found.contaminated")).select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -129,6 +129,17 @@ def test_contamination_equals_brute_force(spark, docs):
         assert sum(len(split(text[p.start:p.end])) for p in row.passages) == len(hit)
 
 
+def test_large_benchmarks_are_searched_in_parts(spark, docs, monkeypatch):
+    from cadenza.llm import contamination
+    texts = _texts()
+    benchmark = spark.createDataFrame([(k, texts[k]) for k in range(8)] + [(9, texts[0]), (10, "one"), (11, None)], "item_id long, text string")
+    whole = find_contamination(docs, benchmark).orderBy("doc_id").collect()
+    monkeypatch.setattr(contamination, "MOST_CHARACTERS", 3000)
+    assert len(contamination.share_patterns(benchmark)) > 2
+    assert find_contamination(docs, benchmark).orderBy("doc_id").collect() == whole
+    assert any(r.n_items > 1 for r in whole)
+
+
 def _plain_spans(text):
     """Straight from the patterns, for comparison."""
     out = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
