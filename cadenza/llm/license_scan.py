@@ -10,6 +10,7 @@ every task holds, and the document side is never shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,38 +79,49 @@ def _document_counts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     return out
 
 
+def _stretches(found: list, at: list, start: int, stop: int, reach: int) -> Iterator[tuple[int, int, int]]:
+    """For each word, the shortest stretch up to it with all different words in reach: (first, last, words)."""
+    held: dict[int, int] = {}
+    i = start
+    for j in range(start, stop):
+        held[found[j]] = held.get(found[j], 0) + 1
+        while at[j] - at[i] >= reach or held[found[i]] > 1:
+            held[found[i]] -= 1
+            if not held[found[i]]:
+                del held[found[i]]
+            i += 1
+        yield i, j, len(held)
+
+
 def blocks(found: np.ndarray, at: np.ndarray, template: np.ndarray, rare: set, minimum: float) -> list[tuple[int, int, float]]:
     """Stretches of a document that match a template: (first word, last word, share).
 
     ``found`` are the template words of a document and ``at`` their places.  A
-    stretch is at most half as long again as the template; those given do not
-    overlap, and each starts as early as possible.
+    stretch is at most half as long again as the template.  Those given are as many
+    as there can be without overlap, each with as much of the template as it can hold.
     """
     size, need = len(template), math.ceil(minimum * len(template) - 1e-9)
     reach = math.ceil(1.5 * size)
     own = np.isin(found, template)
-    found, at = found[own].tolist(), at[own].tolist()
-    marks = [p for w, p in zip(found, at) if w in rare]
-    out, i, mark = [], 0, 0
-    held: dict[int, int] = {}
-    for j, (word, place) in enumerate(zip(found, at)):
-        held[word] = held.get(word, 0) + 1
-        while place - at[i] >= reach:
-            held[found[i]] -= 1
-            if not held[found[i]]:
-                del held[found[i]]
-            i += 1
-        if len(held) >= need:
-            # Words that follow directly may complete the match further.
-            k, seen = j, set(held)
-            while k + 1 < len(at) and at[k + 1] - at[i] < reach:
-                k += 1
-                if found[k] not in seen:
-                    seen.add(found[k])
-                    j = k
-            if not out or at[i] > out[-1][1]:
-                out.append((at[i], at[j], len(seen) / size))
-    return out if marks else []
+    found, at = found[own], at[own]
+    marks = at[np.isin(found, list(rare))]
+    # Every match holds a rare word, so only the words around these can belong to one.
+    near = np.searchsorted(marks, at - reach, "right") < np.searchsorted(marks, at + reach)
+    found, at = found[near].tolist(), at[near].tolist()
+
+    # Taking the match that begins last, again and again from the end, finds the most
+    # and shows where each must end to leave room for those after it.
+    starts, seen = [len(at)], 0
+    back, places = found[::-1], [-p for p in reversed(at)]
+    while match := next((s for s in _stretches(back, places, seen, len(at), reach) if s[2] >= need), None):
+        seen = match[1] + 1
+        starts.append(len(at) - seen)
+    out, start = [], 0
+    for stop in starts[-2::-1]:
+        i, j, n = max(_stretches(found, at, start, stop, reach), key=lambda s: (s[2], at[s[0]] - at[s[1]]))
+        out.append((at[i], at[j], n / size))
+        start = j + 1
+    return out
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, minimum: float = 0.9) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.class_model import exchange_classes, score_texts
 from cadenza.llm.contamination import find_contamination
 from cadenza.llm.language_id import identify_languages
-from cadenza.llm.license_scan import find_licenses
+from cadenza.llm.license_scan import blocks, find_licenses
 from cadenza.llm.merge_dropout import decode_pieces, encode_pieces, load_vocabulary
 from cadenza.llm.near_duplicates import near_duplicates
 from cadenza.llm.personal_data import KINDS, find_disguised, find_personal_data, find_plain
@@ -215,6 +215,21 @@ def test_license_phrases_and_notices(spark):
     assert got[1].n_words == 0 and got[4].labels == ""
 
 
+def test_all_license_blocks_are_found(spark):
+    short, long = "released under the mit license", "licensed under the apache license version 2 0"
+    rows = [(1, f"{short} {short}"), (2, f"the license x {short} x {short}"), (3, f"{long} {long} {'x ' * 90} {long}")]
+    got = {r.doc_id: r.blocks for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(b.first_word, b.last_word, b.share) for b in got[1]] == [(0, 4, 1.0), (5, 9, 1.0)]
+    assert [(b.first_word, b.last_word) for b in got[2]] == [(3, 7), (9, 13)]
+    assert [b.first_word for b in got[3] if b.label == "apache"] == [0, 8, 106]
+
+
+def test_words_before_a_notice_do_not_shorten_it():
+    words = np.array([3, 4, 5, 6, *range(20)])
+    at = np.r_[0, 4, 8, 11, np.arange(12, 32)]
+    assert blocks(words, at, np.arange(20), {0, 1, 2}, 0.9) == [(12, 31, 1.0)]
+
+
 def test_word_counts_and_class_model(spark, docs, monkeypatch):
     from cadenza.llm import class_model
     monkeypatch.setattr(class_model, "KNOWN", 20)
