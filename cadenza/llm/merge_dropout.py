@@ -2,8 +2,9 @@
 
 A byte-pair vocabulary merges a word's characters pair by pair, best merge first.
 Here every merge taken from the agenda may be skipped: a hash of the seed, the
-word and the merge decides, so a run can be repeated exactly.  The same word is cut
-differently in different documents, and every cut decodes to the same text.
+document, the word's place in it and the merge decides, so a run can be repeated
+exactly.  The same word is cut differently from place to place, and every cut decodes
+to the same text.  What a word becomes when certain merges are skipped is remembered.
 """
 
 from __future__ import annotations
@@ -18,11 +19,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from cadenza.llm.words import Remembered
+from cadenza.llm.words import Remembered, mix
 
-VARIANTS = 4            # segmentations of a word under one seed; a document uses one of them
+SHORT = 22              # characters of a word that has at most 63 merges to decide on
 _SPACE = "\u2581"       # how vocabularies write a space
 _LITERAL = "\udc81"     # stands for that character where the source itself holds it
 _PUNCTUATION = ".,;:!?*$%&#"
@@ -43,8 +43,8 @@ def load_vocabulary(spark: SparkSession, model_file: str) -> Broadcast:
     return spark.sparkContext.broadcast((crc32(model.serialized_model_proto()), pieces, rank, joints, [of_byte[b] for b in range(256)]))
 
 
-def segment(word: str, rank, dropout: float, key: int) -> list[str]:
-    """A word's pieces; with ``dropout`` 0 the vocabulary's usual ones.
+def segment(word: str, rank, skipped=()) -> tuple[list[str], int]:
+    """A word's pieces, and how many merges were decided on; the usual ones if none is ``skipped``.
 
     ``rank`` gives a piece's place in the order of merges, or None.  The agenda
     holds possible merges as rank and place in one number, smallest first.
@@ -54,15 +54,15 @@ def segment(word: str, rank, dropout: float, key: int) -> list[str]:
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     agenda = [r << 32 | i for i, r in enumerate(map(rank, map(str.__add__, parts, parts[1:]))) if r is not None]
     heapify(agenda)
-    limit = int(dropout * 2 ** 32)
-    salt = xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"), key) >> 32 if limit else 0
+    decided = 0
     while agenda:
         merge = heappop(agenda)
         i = merge & 0xFFFFFFFF
         j = after[i]
         if parts[i] is None or j >= n or rank(merged := parts[i] + parts[j]) != merge >> 32:
             continue  # an earlier merge has taken one of its parts
-        if limit and ((merge >> 32) * 0x85EBCA6B + i * 0xC2B2AE35 ^ salt) % 0x7FFFFFFF * 0x9E3779B1 & 0xFFFFFFFF < limit:
+        decided += 1
+        if decided - 1 in skipped:
             continue
         parts[i], parts[j] = merged, None
         j = after[i] = after[j]
@@ -72,70 +72,116 @@ def segment(word: str, rank, dropout: float, key: int) -> list[str]:
                 heappush(agenda, r << 32 | i)
         if (j := before[i]) >= 0 and (r := rank(parts[j] + merged)) is not None:
             heappush(agenda, r << 32 | j)
-    return [p for p in parts if p is not None]
+    return [p for p in parts if p is not None], decided
 
 
 class _Segments(Remembered):
-    """The piece ids of every word seen, as 32-bit integers in bytes."""
+    """By word, or word and skipped merges as bits: a bit for each merge decided on, and the piece ids in bytes."""
 
-    def __init__(self, vocabulary: tuple, dropout: float, key: int):
+    def __init__(self, vocabulary: tuple):
         super().__init__()
-        self.limit = 120_000 // VARIANTS
+        self.limit = 120_000
         _, self.pieces, self.rank, self.joints, self.of_byte = vocabulary
-        self.dropout, self.key = dropout, key
 
-    def make(self, word: str) -> bytes:
+    def make(self, key: str | tuple[str, int]) -> tuple[int, bytes]:
+        word, skipped = (key, 0) if isinstance(key, str) else key
         head = word.rstrip(_PUNCTUATION)
         if head and head != word and word[len(head) - 1:len(head) + 1] not in self.joints:
-            return self[head] + self[word[len(head):]]  # no piece spans the two
+            # No piece spans the two; the merges of the second come after those of the first.
+            decided, ids = self.cut(head, skipped)
+            more, tail = self.cut(word[len(head):], skipped >> decided.bit_length())
+            return (more + 1 << decided.bit_length()) - 1, ids + tail
+        parts, decided = segment(word, self.rank.get, [k for k in range(skipped.bit_length()) if skipped >> k & 1])
+        return (1 << decided) - 1, self.ids(parts)
+
+    def ids(self, parts: list[str]) -> bytes:
         ids = []
-        for part in segment(word, self.rank.get, self.dropout, self.key):
+        for part in parts:
             if part in self.pieces:
                 ids.append(self.pieces[part])
             else:
                 ids += [self.of_byte[b] for b in part.replace(_LITERAL, _SPACE).encode()]
         return array("i", ids).tobytes()
 
-
-# A worker's words under the settings used last, kept from task to task.
-_known: dict[tuple, list[_Segments]] = {}
-
-
-def _encode(texts: pa.Array, variants: pa.Array, known: list[_Segments]) -> pa.Array:
-    out, sizes = [], []
-    for text, variant in zip(texts.to_pylist(), variants.to_pylist()):
-        ids = b""
+    def cut(self, word: str, skips: int) -> tuple[int, bytes]:
+        """The word when the merges whose bits are set are skipped, as far as there are so many."""
+        out, skipped = self[word], 0
+        while rest := skips & out[0] & ~skipped:
+            skipped |= rest & -rest
+            out = self[word, skipped]
+        return out
+
+    def cut_long(self, word: str, dropout: float, key: int) -> bytes:
+        """A word with more merges than a number has bits."""
+        skipped = np.flatnonzero(np.random.default_rng(key).random(3 * len(word)) < dropout)
+        return self.ids(segment(word, self.rank.get, set(skipped.tolist()))[0])
+
+
+# A worker's words under the vocabulary used last, kept from task to task.
+_known: dict[int, _Segments] = {}
+
+
+def _chances(keys: np.ndarray, dropout: float) -> np.ndarray:
+    """For each key 64 bits, each of them set with the chance ``dropout``."""
+    out = np.zeros(len(keys), np.uint64)
+    share = round(dropout * 2 ** 20)
+    if share >= 2 ** 20:
+        return ~out
+    for k in range(20):  # from the last binary digit of the chance to the first
+        if share >> k & 1:
+            out |= mix(keys + np.uint64(k + 1))
+        elif share & (1 << k) - 1:
+            out &= mix(keys + np.uint64(k + 1))
+    return out
+
+
+def _encode(texts: pa.Array, keys: pa.Array, known: _Segments, dropout: float) -> pa.Array:
+    split, sizes = [], []
+    for text in texts.to_pylist():
+        words = []
         if text:
             text = _SPACE + text.replace(_SPACE, _LITERAL).replace(" ", _SPACE)
             if _SPACE * 2 in text:
                 words = _CHUNKS.findall(text)
             else:
                 words = text.replace(_SPACE, " " + _SPACE).replace("\n", " \n ").split(" ")
-            ids = b"".join(map(known[variant].__getitem__, words))
-        out.append(ids)
-        sizes.append(None if text is None else len(ids) // 4)
-    ends = np.cumsum([0] + [s or 0 for s in sizes]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), "<i4")),
-                                    mask=pa.array([s is None for s in sizes]))
+        split.append(words)
+    counts = np.array([len(words) for words in split])
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    places = mix(np.repeat(keys.to_numpy().view(np.uint64), counts) + mix(place.astype(np.uint64) + np.uint64(1)))
+    skips, places, out, at = _chances(places, dropout).tolist(), places.tolist(), [], 0
+    for words in split:
+        ids = []
+        for k, word in enumerate(words, at):
+            if len(word) > SHORT and dropout:
+                ids.append(known.cut_long(word, dropout, places[k]))
+                continue
+            decided, cut = known[word]
+            ids.append(known.cut(word, skips[k])[1] if skips[k] & decided else cut)
+        at += len(words)
+        out.append(b"".join(ids))
+        sizes.append(len(out[-1]) // 4)
+    ends = np.cumsum([0] + sizes).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), "<i4")), mask=texts.is_null())
 
 
 def encode_pieces(text: Column, key: Column, vocabulary: Broadcast, dropout: float = 0.1, seed: int = 0) -> Column:
-    """A text's piece ids, array<int>; ``key`` picks the variant of its segmentation.
+    """A text's piece ids, array<int>; ``key`` and each word's place decide how it is cut.
 
     The same text, key and seed always give the same ids.  A null text has null
     ids and an empty one none.  Every text decodes to itself.
     """
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array, variants: pa.Array) -> pa.Array:
-        how = (vocabulary.value[0], dropout, seed)
-        if how not in _known:
+    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        model = vocabulary.value[0]
+        if model not in _known:
             _known.clear()
-            _known[how] = [_Segments(vocabulary.value, dropout, seed * VARIANTS + v) for v in range(VARIANTS)]
-        parts = [_encode(texts.slice(k, 500), variants.slice(k, 500), _known[how]) for k in range(0, len(texts), 500)]
+            _known[model] = _Segments(vocabulary.value)
+        parts = [_encode(texts.slice(k, 500), keys.slice(k, 500), _known[model], dropout) for k in range(0, len(texts), 500)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     # So marked, Spark does not run it again for each use of its result.
-    return encode.asNondeterministic()(text, F.pmod(F.xxhash64(F.lit(seed), key), F.lit(VARIANTS)))
+    return encode.asNondeterministic()(text, F.xxhash64(F.lit(seed), key))
 
 
 def decode_pieces(ids: Column, vocabulary: Broadcast) -> Column:

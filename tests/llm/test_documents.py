@@ -203,6 +203,20 @@ def test_segmentations_vary_and_decode(spark, docs):
     assert any(r.a != r.b for r in rows)
 
 
+def test_a_word_is_cut_anew_at_each_place(spark):
+    vocabulary = load_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    word = "information"
+    rows = spark.createDataFrame([(k, " ".join([word] * 500)) for k in range(4)], "doc_id long, text string")
+    ids = lambda dropout: encode_pieces(F.col("text"), F.col("doc_id"), vocabulary, dropout)
+    found = rows.select(ids(0.1).alias("a"), ids(0.1).alias("again"), ids(0.0).alias("usual")).collect()
+    whole = found[0].usual[0]
+    assert all(r.a == r.again and r.usual == [whole] * 500 for r in found)
+    assert len({tuple(r.a) for r in found}) == 4
+    # Nearly each of its merges is skipped somewhere, so there are many cuts in one text.
+    for r in found:
+        assert 50 < r.a.count(whole) < 450 and len(set(r.a)) > 12
+
+
 def test_license_phrases_and_notices(spark):
     notice = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
               "documentation files, to deal in the Software without restriction, including without limitation the rights to use, "
