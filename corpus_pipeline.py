@@ -25,6 +25,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Those are null texts and texts without letters.  The languages are learned from
     the labelled documents; if none is labelled, all documents stay as they are.
+    Repeated rows all stay.
     """
     prepare_session(spark)
     model = learn_languages(docs)
@@ -35,30 +36,50 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row per doc_id."""
+    """Keep one document of each group of near duplicates.
+
+    Rows are told apart by a key made of all their columns, so different texts under
+    one doc_id, or under none, are separate documents; of exact copies one row stays.
+    Null texts and texts without words are near duplicates of nothing.
+    """
     prepare_session(spark)
-    kept = (near_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("kept_id"))
-            .agg(F.count("*").alias("rows")).checkpoint())
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id"))
-    out = docs.join(kept, same, "left_semi")
-    return out if kept.where("rows > 1").isEmpty() else out.dropDuplicates(["doc_id"])
+    rows = docs.select(F.struct("*").alias("row"), F.md5(F.to_json(F.struct("*"))).alias("key"))
+    groups = (near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+              .groupBy(F.col("doc_id").alias("key")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies")))
+    # Written, so that Spark knows the table's size and sends it to every task only if it is small.
+    path = scratch_path(spark, "groups")
+    groups.where("not kept or copies > 1").write.parquet(path)
+    groups = spark.read.schema(groups.schema).parquet(path)
+    copied = rows.join(groups.where("kept and copies > 1"), "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(groups, "key", "left_anti").union(copied).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that benchmark passages make up a twentieth of, or more."""
+    """Drop documents that benchmark passages make up a twentieth of, or more.
+
+    Null texts, texts without words and all repeated rows that are clean stay.
+    """
     prepare_session(spark)
     patterns = share_patterns(spark.read.parquet(f"{folder}/benchmark.parquet"))
     return contamination(docs, patterns).where(~F.col("found.contaminated")).select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data in all texts by its kind, and correct ``n_chars``."""
+    """Replace personal data in all texts by its kind, and correct ``n_chars``.
+
+    A null text stays null, with null ``n_chars``; an empty one stays empty.  Every
+    row is kept.
+    """
     prepare_session(spark)
     return docs.withColumn("text", redacted(F.col("text"))).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's subword ids, with its language and source."""
+    """Each document's subword ids, with its language and source.
+
+    A null text has null ids and an empty one none.  Every row is kept; rows that
+    share id and text get the same ids.
+    """
     prepare_session(spark)
     vocabulary = load_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return docs.select("doc_id", "lang", "source", encode_pieces(F.col("text"), F.col("doc_id"), vocabulary).alias("piece_ids"))
