@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.words import text_bytes
 
 SAMPLE_TEXTS = 128    # texts per language that a model learns from
-SAMPLE_LETTERS = 300  # letters taken of each of them
+SAMPLE_LETTERS = 300  # letters of the passage taken from each of them
 STRETCH = 256         # letters parsed in one go; longer documents are parsed in stretches
 UNKNOWN = "und"
 
@@ -87,14 +87,16 @@ def learn_languages(labelled: DataFrame) -> Broadcast:
     """A model from ``labelled`` (doc_id, text, lang), shared with all workers.
 
     It learns from at most SAMPLE_TEXTS texts per language, spread over all of
-    them by a hash of the text, and SAMPLE_LETTERS letters of each.  Rows without
-    text or language are left out.
+    them by a hash of the text.  Each gives a passage of SAMPLE_LETTERS letters from
+    any place in it, also by that hash.  Rows without text or language are left out.
     """
     spark = labelled.sparkSession
     spread = F.xxhash64("text")
+    reach = 4 * SAMPLE_LETTERS  # characters that hold enough letters in nearly every text
+    begin = (1 + F.pmod(F.shiftright(spread, 16), F.greatest(F.length("text") - reach, F.lit(0)) + 1)).cast("int")
     sample = (labelled.where("text is not null and lang is not null")
               .groupBy("lang", F.pmod(spread, F.lit(SAMPLE_TEXTS)).alias("part"))
-              .agg(F.min(F.struct(spread.alias("at"), F.substring("text", 1, 4 * SAMPLE_LETTERS).alias("text"))).alias("one"))
+              .agg(F.min(F.struct(spread.alias("at"), F.substring("text", begin, F.lit(reach)).alias("text"))).alias("one"))
               .select("lang", "part", "one.text").orderBy("lang", "part").toPandas())
     texts = {}
     for lang, rows in sample.groupby("lang", sort=True):
@@ -164,7 +166,8 @@ def language(text: Column, model: Broadcast) -> Column:
             scores += np.where(known, score, 0.0).tolist()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                           ["lang_pred", "score"])
-    return identify(text)
+    # So marked, Spark calls it once a row, however often the result is used.
+    return identify.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from cadenza.llm.words import mix, small_batches, text_bytes, word_hashes, word_
 MINIMA = 256          # hash functions
 BITS = 2              # low bits kept of each minimum
 BANDS, ROWS = 32, 4   # at similarity 0.8 a pair misses every band with chance 5e-8
-CROWD = 64            # a band bucket of more nodes is compared in blocks
+CROWD = 64            # the nodes of larger band buckets are compared in blocks
 BLOCK = 256           # nodes in such a block
 BLOCK_SHINGLES = 1 << 20  # and their shingles; both on average
 SLOTS = 1 << 20
@@ -179,12 +179,12 @@ def _alike(left: str, right: str, minimum_percent: int):
     """Whether the packed bits allow a similarity of ``minimum_percent``.
 
     Minima of different documents agree in their low bits by chance, so the
-    share that must agree is corrected for that; four standard deviations below
+    share that must agree is corrected for that; six standard deviations below
     it still pass and go on to the comparison of full sets.
     """
     chance = 0.5 ** BITS
     agree = minimum_percent / 100 * (1 - chance) + chance
-    most = MINIMA * (1 - agree) + 4 * math.sqrt(MINIMA * agree * (1 - agree))
+    most = MINIMA * (1 - agree) + 6 * math.sqrt(MINIMA * agree * (1 - agree))
     differing = sum(F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), (
         F.col(left)[i + b * _WORDS].bitwiseXOR(F.col(right)[i + b * _WORDS]) for b in range(BITS))))
         for i in range(_WORDS))
@@ -230,19 +230,41 @@ def _mixed_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
     return members.join(mixed, "band")
 
 
-def _blocks(members: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """Crowded buckets cut into blocks of limited size: (band, main, part, nodes).
+def _crowds(members: DataFrame) -> DataFrame:
+    """Members of crowded buckets by crowd: (crowd, main, part, node, component).
 
-    ``main`` tells the blocks of the bucket's largest component from the others.
+    Copies of one text share many buckets, and these mostly have the same central
+    node.  Such buckets form one crowd, so their members meet once and not once a
+    bucket.  ``main`` tells the crowd's largest component from the others; both are
+    cut into parts of limited size.
     """
-    main = (members.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
+    centre = members.groupBy("band").agg(F.max(F.struct("centrality", "node"))["node"].alias("crowd"))
+    members = (members.join(centre, "band").groupBy("crowd", "node")
+               .agg(F.first("component").alias("component"), F.first("n_shingles").alias("n_shingles")))
+    main = (members.groupBy("crowd", "component").agg(F.count("*").alias("n")).groupBy("crowd")
             .agg(F.max(F.struct("n", "component"))["component"].alias("largest")))
-    members = members.join(main, "band").withColumn("main", F.col("component") == F.col("largest"))
-    parts = members.groupBy("band", "main").agg(
+    members = members.join(main, "crowd").withColumn("main", F.col("component") == F.col("largest"))
+    parts = members.groupBy("crowd", "main").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("parts"))
-    members = members.join(parts, ["band", "main"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    return (members.join(_sets(members, docs, width), "node").groupBy("band", "main", "part")
-            .agg(F.collect_list(F.struct("node", "component", "set")).alias("nodes")))
+    return (members.join(parts, ["crowd", "main"])
+            .select("crowd", "main", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", "component"))
+
+
+def _crowd_links(members: DataFrame, docs: DataFrame, width: int, minimum_percent: int) -> DataFrame:
+    """Links (a, b) that join components within the crowds of ``members``."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    members = _crowds(members).checkpoint()
+    key = ["crowd", "main", "part"]
+    blocks = (members.join(_sets(members, docs, width), "node").groupBy(*key)
+              .agg(F.collect_list(F.struct("node", "component", "set")).alias("nodes")).checkpoint())
+    # Members of the main component are joined already, so they only meet the others.
+    names = members.select("crowd", F.struct("main", "part").alias("block")).distinct()
+    pairs = (names.withColumnRenamed("block", "l").join(names.withColumnRenamed("block", "r"), "crowd")
+             .where(~F.col("l.main") & (F.col("l") <= F.col("r"))))
+    for side, nodes in (("l", "left"), ("r", "right")):
+        pairs = pairs.join(blocks.select("crowd", F.struct("main", "part").alias(side), F.col("nodes").alias(nodes)), ["crowd", side])
+    return (pairs.select("left", "right", (F.col("l") < F.col("r")).alias("apart"))
+            .mapInArrow(_compare_blocks(minimum_percent), f"a {id_type}, b {id_type}").distinct().checkpoint())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: int = 80) -> DataFrame:
@@ -287,12 +309,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: in
                                      & _alike("l.bits", "r.bits", minimum_percent)
                                      & (F.array_intersect("l.bands", "r.bands")[0] == F.col("l.band")))
              .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")))
-    blocks = _blocks(members.where(crowded), docs, shingle_words).checkpoint()
-    # Members of a bucket's main component are joined already, so they only meet the others.
-    left, right = F.struct("l.main", "l.part"), F.struct("r.main", "r.part")
-    across = (blocks.alias("l").join(blocks.alias("r"), (F.col("l.band") == F.col("r.band")) & ~F.col("l.main") & (left <= right))
-              .select(F.col("l.nodes").alias("left"), F.col("r.nodes").alias("right"), (left < right).alias("apart"))
-              .mapInArrow(_compare_blocks(minimum_percent), f"a {id_type}, b {id_type}").distinct().checkpoint())
+    across = _crowd_links(members.where(crowded), docs, shingle_words, minimum_percent)
     links = links.union(across).union(_links(apart.distinct().checkpoint(), docs, shingle_words, minimum_percent))
 
     named = (nodes.select("print", "n_shingles", "node").join(components(links), "node", "left")
