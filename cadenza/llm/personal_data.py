@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -43,8 +42,8 @@ INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff\u00ad"
 _WORD = "|".join(sorted(SPELLED, key=len, reverse=True))
 _DISGUISE = re.compile(
     rf"(?P<digits>(?:\bplus[ ]+)?\b(?:{_WORD})\b(?:[ -]+(?:{_WORD})\b){{2,}})"
-    r"|(?P<at>[ ]*[\[({][ ]*at[ ]*[\])}][ ]*|(?<=[A-Za-z0-9])[ ]+at[ ]+(?!(?:the|an?|this|that)[ ])(?=[A-Za-z0-9-]+[ ]+dot[ ]+[A-Za-z]))"
-    r"|(?P<dot>[ ]*[\[({][ ]*dot[ ]*[\])}][ ]*|(?<=[A-Za-z0-9])[ ]+dot[ ]+(?=[A-Za-z0-9]))"
+    r"|(?P<at>(?:(?<! )[ ]++)?[\[({][ ]*at[ ]*[\])}][ ]*|(?<=[A-Za-z0-9])[ ]+at[ ]+(?!(?:the|an?|this|that)[ ])(?=[A-Za-z0-9-]+[ ]+dot[ ]+[A-Za-z]))"
+    r"|(?P<dot>(?:(?<! )[ ]++)?[\[({][ ]*dot[ ]*[\])}][ ]*|(?<=[A-Za-z0-9])[ ]+dot[ ]+(?=[A-Za-z0-9]))"
     rf"|(?P<sign>[\uff01-\uff5e\u0660-\u0669\u06f0-\u06f9{''.join(LOOKALIKES)}{INVISIBLE}])", re.IGNORECASE)
 # What every disguise needs at least; most texts hold none of it.
 _HINT = re.compile(
@@ -185,7 +184,8 @@ def redacted(text: Column) -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data of every document of ``docs`` (doc_id, text): doc_id and spans.
 
-    One row per document, also where nothing is found or the text is null.
+    One row per row of ``docs``, also where it repeats another, nothing is found or
+    the text is null or empty.
     Other columns are ignored.
     """
     return docs.select("doc_id", personal_spans(F.col("text")).alias("spans"))

@@ -28,10 +28,11 @@ _PUNCTUATION = ".,;:!?*$%&#"
 
 
 class _Letters(dict):
-    """What a tokenizer makes of a single letter before it merges."""
+    """What a tokenizer makes of a single letter before it merges; None if several pieces."""
 
-    def __missing__(self, letter: str) -> str:
-        self[letter] = out = "".join(p for p, _ in self.split(self.normal(letter)))
+    def __missing__(self, letter: str) -> str | None:
+        pieces = [p for p, _ in self.split(self.normal(letter))]
+        self[letter] = out = pieces[0] if len(pieces) == 1 else None
         return out
 
 
@@ -59,7 +60,8 @@ class _WordIds(Remembered):
         head = word.rstrip(_PUNCTUATION)
         if self.lower and word.isascii() and word.isalpha():
             ids = array("I", [x.id for x in self.merge(word.lower())]).tobytes()
-        elif self.lower and word.isalpha() and max(word) < "\u0300":  # letters that never combine
+        elif (self.lower and word.isalpha() and max(word) < "\u0300"  # letters that never combine
+              and None not in map(self.letters.__getitem__, word)):
             ids = array("I", [x.id for x in self.merge("".join(map(self.letters.__getitem__, word)))]).tobytes()
         elif any(a in word for a in self.added):
             ids = array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()

@@ -43,23 +43,37 @@ def build_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, inner, outer
 
 
-def search_tree(points: np.ndarray, inner: np.ndarray, outer: np.ndarray, queries: np.ndarray,
-                most: int, factor: float) -> np.ndarray:
-    """Positions of the ``most`` nearest points of each query, -1 where there are fewer.
-
-    With ``factor`` 1 a half is skipped only if the triangle inequality rules it
-    out; a larger factor skips halves that could hold slightly nearer points.
+def search_tree(points: np.ndarray, ids: np.ndarray, inner: np.ndarray, outer: np.ndarray, queries: np.ndarray,
+                query_ids: np.ndarray, most: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the ``most`` nearest points of each query, best first, and their cosines.
+
+    Equal cosines go by id, and a query's own id is left out; where there are fewer
+    points the cosine is -inf.  With ``factor`` 1 a half is skipped only if the
+    triangle inequality rules it out; a larger factor skips halves that could hold
+    slightly nearer points.
     """
-    best = np.full((len(queries), most), np.inf)
-    found = np.full((len(queries), most), -1)
+    norms, own = np.linalg.norm(points, axis=1), np.linalg.norm(queries, axis=1)
+    points_1, queries_1 = points / norms[:, None], queries / own[:, None]
+    best = np.full((len(queries), most), -np.inf)
+    found = np.full((len(queries), most), np.iinfo(np.int64).max)
 
     def add(asked, low, high):
-        distance = np.sqrt(np.maximum(0, 2 - 2 * queries[asked] @ points[low:high].T))
-        both = np.c_[best[asked], distance]
-        ids = np.c_[found[asked], np.broadcast_to(np.arange(low, high), distance.shape)]
-        take = np.argsort(both, axis=1, kind="stable")[:, :most]
-        best[asked], found[asked] = np.take_along_axis(both, take, 1), np.take_along_axis(ids, take, 1)
-        return distance[:, 0]
+        """Merge a range of points into what is found; returns the distances to its first point."""
+        rough = queries_1[asked] @ points_1[low:high].T
+        # Only what can be among the best is scored exactly; the margin is more than rounding.
+        q, p = np.nonzero(rough >= best[asked, -1:] - 1e-9)
+        score = np.full(rough.shape, -np.inf)
+        for k in range(0, len(q), 1 << 16):
+            i, j = q[k:k + (1 << 16)], p[k:k + (1 << 16)]
+            exact = (queries[asked[i]] * points[low + j]).sum(1) / (own[asked[i]] * norms[low + j])
+            score[i, j] = np.where(ids[low + j] == query_ids[asked[i]], -np.inf, exact)
+        changed = np.unique(q)
+        both = np.c_[best[asked[changed]], score[changed]]
+        names = np.c_[found[asked[changed]], np.broadcast_to(ids[low:high], (len(changed), high - low))]
+        take = np.lexsort((names, -both), axis=1)[:, :most]
+        best[asked[changed]] = np.take_along_axis(both, take, 1)
+        found[asked[changed]] = np.take_along_axis(names, take, 1)
+        return np.sqrt(np.maximum(0, 2 - 2 * rough[:, 0]))
 
     def visit(low, high, asked):
         if not len(asked) or low >= high:
@@ -72,12 +86,12 @@ def search_tree(points: np.ndarray, inner: np.ndarray, outer: np.ndarray, querie
         nearer = distance < (inner[low] + outer[low]) / 2
         visit(low + 1, middle, asked[nearer])
         visit(middle, high, asked[~nearer])
-        reach = best[asked, -1] + 1e-7  # more than the rounding of a distance
+        reach = np.sqrt(np.maximum(0, 2 - 2 * np.maximum(best[asked, -1], -1))) + 1e-7  # more than the rounding of a distance
         visit(middle, high, asked[nearer & ((outer[low] - distance) * factor <= reach)])
         visit(low + 1, middle, asked[~nearer & ((distance - inner[low]) * factor <= reach)])
 
     visit(0, len(points), np.arange(len(queries)))
-    return found
+    return found, best
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -160,19 +174,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, factor:
             for row in batch.to_pylist():
                 ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
                 points, asked = (np.frombuffer(row[c]).reshape(-1, length) for c in ("vectors", "queries"))
-                norms, own = np.linalg.norm(points, axis=1), np.linalg.norm(asked, axis=1)
-                # Twice as many as asked for, so that rounding cannot part equal vectors.
-                found = search_tree(points / norms[:, None], np.frombuffer(row["inner"]), np.frombuffer(row["outer"]),
-                                    asked / own[:, None], 2 * k + 1, factor)
-                q, at = np.repeat(np.arange(len(asked)), found.shape[1]), found.ravel()
-                ok = (at >= 0) & (ids[at] != query_ids[q])
-                q, at = q[ok], at[ok]
-                score = (asked[q] * points[at]).sum(1) / (own[q] * norms[at])
-                by = np.lexsort((ids[at], -score, q))
-                q, at, score = q[by], at[by], score[by]
-                rank = np.arange(len(q)) - np.searchsorted(q, q)
-                keep = rank < k
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[q[keep]]), pa.array(ids[at[keep]]), pa.array(score[keep])],
+                found, score = search_tree(points, ids, np.frombuffer(row["inner"]), np.frombuffer(row["outer"]),
+                                           asked, query_ids, k, factor)
+                q, rank = np.nonzero(score > -np.inf)
+                yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(found[q, rank]), pa.array(score[q, rank])],
                                                  ["query_id", "vec_id", "score"])
 
     near = trees.join(asked, ["block", "group"]).mapInArrow(search, "query_id long, vec_id long, score double")

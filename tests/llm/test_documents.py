@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cadenza.llm.class_model import exchange_classes, score_texts
 from cadenza.llm.contamination import find_contamination
@@ -19,7 +20,7 @@ from cadenza.llm.license_scan import blocks, find_licenses
 from cadenza.llm.merge_dropout import decode_pieces, encode_pieces, load_vocabulary
 from cadenza.llm.near_duplicates import near_duplicates
 from cadenza.llm.personal_data import KINDS, find_disguised, find_personal_data, find_plain
-from cadenza.llm.token_files import canonical_codes, code_lengths, read_token_files, write_token_files
+from cadenza.llm.token_files import _WordIds, canonical_codes, code_lengths, read_token_files, write_token_files
 from cadenza.session import scratch_path
 
 # Texts made up for these tests: null, empty, repeated, very long and non-ASCII ones.
@@ -98,6 +99,17 @@ def test_token_files_round_trip(spark, docs):
     assert read_token_files(spark, path).count() == 0
 
 
+def test_every_letter_is_encoded_as_by_the_tokenizer(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(file)
+    letters = [c for c in map(chr, range(0x80, 0x300)) if c.isalpha()]
+    texts = ["İstanbul", "DİYARBAKIR'da İzmir"] + [f"ka{c}lo {c} {c.upper()}{c}" for c in letters]
+    words = _WordIds(whole.to_str())
+    for text in texts:
+        got = b"".join(words[w] for w in text.split(" "))
+        assert np.frombuffer(got, np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21, 34, 55, 89])
     lengths = code_lengths(counts, 5)
@@ -172,6 +184,11 @@ def test_disguised_personal_data_maps_back(text, kind, found):
     assert [(k, text[a:b]) for k, a, b in find_disguised(text, find_plain(text))] == [(kind, found)]
 
 
+def test_long_runs_of_blanks_are_read_once():
+    text = "\u00ad" + " " * 300_000 + "made.up [at] example [dot] org"
+    assert [text[a:b] for _, a, b in find_disguised(text, [])] == ["made.up [at] example [dot] org"]
+
+
 def test_clean_text_has_no_disguised_data():
     for text in ("we met at the dot com boom", "one two three", "look at point one", "Haus an der Straße"):
         assert find_disguised(text, []) == []

@@ -28,6 +28,17 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors(df.where("false"), df).count() == 0
 
 
+def test_equally_near_vectors_go_by_id(spark):
+    axes = [(k, [float(k == j) for j in range(200)]) for k in range(200)]
+    df = spark.createDataFrame(axes, "vec_id long, embedding array<double>")
+    got = nearest_vectors(df, df.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(k, 0.0) for k in range(1, 6)]
+    scaled = [(1000 - k, [3.0 * 2 ** (k % 7), 4.0 * 2 ** (k % 7)]) for k in range(300)]
+    df = spark.createDataFrame(scaled, "vec_id long, embedding array<double>")
+    got = nearest_vectors(df, df.where("vec_id = 900")).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [701, 702, 703, 704, 705]
+
+
 def test_conversations_round_trip(spark):
     # Texts made up to imitate the format's own marks.
     texts = ["hello", "<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "a <| b", "", "<\\\\|x <|im_end|>\n", "\n", None]
