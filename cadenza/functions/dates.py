@@ -15,4 +15,4 @@ def release_year(release_date: Column | str) -> Column:
     """
     d = F.col(release_date) if isinstance(release_date, str) else release_date
     head = F.substring_index(d, "-", 1)
-    return F.when(head.rlike(r"^[+-]?[0-9]+$"), head.try_cast("int"))
+    return F.when(head.rlike(r"^[+-]?[0-9]+\z"), head.try_cast("int"))

@@ -18,9 +18,15 @@ from cadenza.operators import genres as G
 from cadenza.operators import merge as M
 from cadenza.operators import quality as Q
 from cadenza.operators import trends as Y
+from cadenza.operators.history import track_history as history_of
+from cadenza.operators.releases import song_releases as releases_of
+from cadenza.operators.similar import similar_tracks as similar_to
 from cadenza.plans import popularity as P
 from cadenza.plans import reports as R
-from cadenza.sources.tables import read_genres, read_lines, read_tracks, table_path
+from cadenza.plans.text_files import text_file_reports as reports_from_files
+from cadenza.plans.tuning import tune_popularity_models as tune
+from cadenza.session import scratch_path
+from cadenza.sources.tables import read_genres, read_lines, read_tracks, table_path, write_snapshot
 
 
 def tracks_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,6 +184,20 @@ def model_metric_lines(spark: SparkSession, folder: str) -> DataFrame:
     return P.model_metric_lines(P.popularity_model_report(tracks_of(spark, folder)))
 
 
+def tune_popularity_models(spark: SparkSession, folder: str) -> DataFrame:
+    return tune(tracks_of(spark, folder))
+
+
+# -- links between tracks ---------------------------------------------------
+
+def similar_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return similar_to(tracks_of(spark, folder))
+
+
+def song_releases(spark: SparkSession, folder: str) -> DataFrame:
+    return releases_of(tracks_of(spark, folder))
+
+
 # -- deliveries -------------------------------------------------------------
 
 def track_lines_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,6 +241,10 @@ def upsert_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return M.upsert_tracks(tracks_of(spark, folder), landed)
 
 
+def track_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history_of(tracks_of(spark, folder), D.land_track_deliveries(track_lines_of(spark, folder)))
+
+
 def upsert_genres(spark: SparkSession, folder: str) -> DataFrame:
     delivered = D.read_genre_lines(genre_lines_of(spark, folder))
     return M.upsert_genres(genres_of(spark, folder), delivered)
@@ -288,6 +312,12 @@ def catalogue_reports(spark: SparkSession, folder: str) -> DataFrame:
     return R.catalogue_reports(tracks_of(spark, folder), genres_of(spark, folder), model_metric_lines(spark, folder))
 
 
+def text_file_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run all analyses from text files; files, quarantine and report lines go to ``out``, a new folder."""
+    return reports_from_files(track_lines_of(spark, folder), genre_lines_of(spark, folder),
+                              out or scratch_path(spark, "text-file-reports"))
+
+
 # -- jobs that write --------------------------------------------------------
 
 def write_catalogue_reports(spark: SparkSession, folder: str, out: str) -> None:
@@ -317,6 +347,14 @@ def write_upsert_tracks(spark: SparkSession, folder: str, out: str) -> None:
     upsert_tracks(spark, folder).write.mode("overwrite").parquet(out)
 
 
+def write_track_history(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the version history of all tracks as the newest snapshot of the table ``out``.
+
+    With the same deliveries the table reads the same as before.
+    """
+    write_snapshot(track_history(spark, folder), out)
+
+
 def write_upsert_genres(spark: SparkSession, folder: str, out: str) -> None:
     """Write the merged genre table (one row per name) as a Parquet table."""
     upsert_genres(spark, folder).write.mode("overwrite").parquet(out)

@@ -126,9 +126,13 @@ def artist_longest_songs(tracks: DataFrame, k: int = 10) -> DataFrame:
 
     No minimum number of tracks per artist.
     """
-    ranked = top_k(artist_mean_seconds(tracks), k, F.desc("avg_seconds"), F.asc("artist"))
+    return with_minutes(top_k(artist_mean_seconds(tracks), k, F.desc("avg_seconds"), F.asc("artist")))
+
+
+def with_minutes(means: DataFrame) -> DataFrame:
+    """artist and avg_seconds, with that length's whole minutes and left-over seconds."""
     minutes = F.floor(F.col("avg_seconds") / 60)
-    return ranked.select(
+    return means.select(
         "artist", "avg_seconds",
         minutes.cast("int").alias("minutes"),
         F.floor(F.col("avg_seconds") - minutes * 60).cast("int").alias("seconds"),
@@ -141,9 +145,14 @@ def artist_shortest_songs(tracks: DataFrame, k: int = 10) -> DataFrame:
 
 
 def artist_summary(tracks: DataFrame, after: int = RECENT_AFTER) -> DataFrame:
-    """Per credit name: all credits, popular credits, recent credits, mean length.
+    """Per credit name: all credits, popular credits, recent credits, mean length."""
+    return artist_totals(tracks, after).drop("n_popular_recent")
+
+
+def artist_totals(tracks: DataFrame, after: int = RECENT_AFTER) -> DataFrame:
+    """What the artist rankings are cut from: ``artist_summary`` and n_popular_recent.
 
-    One pass over the credits and one aggregation for all four measures.
+    One pass over the credits and one aggregation for all five measures.
     """
     credits = tracks.select(
         F.explode(credit_names("artists")).alias("artist"),
@@ -155,6 +164,7 @@ def artist_summary(tracks: DataFrame, after: int = RECENT_AFTER) -> DataFrame:
         F.count(F.lit(1)).alias("n_songs"),
         F.count_if("_popular").alias("n_popular"),
         F.count_if("_recent").alias("n_recent"),
+        F.count_if(F.col("_popular") & F.col("_recent")).alias("n_popular_recent"),
         _mean_seconds().alias("avg_seconds"),
     )
 

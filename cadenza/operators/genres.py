@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.operators.ranking import top_k
+from cadenza.operators.ranking import highest_first, top_k
 
 
 def _top_rows(genres: DataFrame, measure: str, k: int) -> DataFrame:
     kept = genres.where(F.col(measure).isNotNull()).select("genre", measure)
-    return top_k(kept, k, F.desc(measure), F.asc("genre"))
+    return top_k(kept, k, highest_first(measure), F.asc("genre"))
 
 
 def most_popular_genres(genres: DataFrame, k: int = 5) -> DataFrame:

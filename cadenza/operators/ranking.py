@@ -13,6 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def highest_first(measure: str) -> Column:
+    """Descending order of a double column, with NaN and null last."""
+    return F.desc_nulls_last(F.nanvl(F.col(measure), F.lit(None).cast("double")))
+
+
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``."""
     return df.orderBy(*order).limit(k)

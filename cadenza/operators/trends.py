@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import release_year
-from cadenza.operators.ranking import top_k
+from cadenza.operators.ranking import highest_first, top_k
 
 POPULAR_THRESHOLD = 50   # "popular" tracks have popularity strictly above this
 CORRELATION_BAND = 0.1   # a mean gap strictly inside +-band counts as "correlated"
@@ -30,9 +30,9 @@ def energy_gap(popularity: Column | str = "popularity", energy: Column | str = "
 
 
 def most_danceable_years(tracks: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` years with the highest mean danceability, descending."""
+    """The ``k`` years with the highest mean danceability, descending; NaN ranks last."""
     means = tracks.groupBy("year").agg(F.avg("danceability").alias("avg_danceability"))
-    return top_k(means, k, F.desc("avg_danceability"), F.asc("year"))
+    return top_k(means, k, highest_first("avg_danceability"), F.asc("year"))
 
 
 def energy_verdicts(mean_gap: Column, band: float = CORRELATION_BAND) -> list[Column]:

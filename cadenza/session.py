@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins at
 # run time (broadcasting a side only after measuring it) and splits skewed
@@ -60,3 +60,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for ``name``."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def measured(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the checkpoint root and read back.
+
+    Spark then knows the table's true size, so a join sends it to every task only if
+    it is small, and never has to shuffle the other side to find out.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,9 +14,9 @@ one status:
 
 Everything is expressed with built-in column functions, so parsing stays in
 generated JVM code.  The header of each delivery is looked up with a join on
-(file_name, delivered_at); the header side has one row per delivery, so
-adaptive execution broadcasts it when it measures small and otherwise keeps a
-shuffled join (splitting skewed partitions when one file is huge).
+(file_name, delivered_at).  The header table has one row per delivery and is
+written first: Spark then knows its size and, unless it is large, joins it
+without moving the lines.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.schemas import GENRE_COLUMNS, TRACK_COLUMNS
+from cadenza.session import measured
 
 # Decimal or exponent numbers, or NaN, for double fields.
 DOUBLE_PATTERN = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
@@ -97,16 +98,16 @@ def parse_lines(lines: DataFrame, fmt: LineFormat, include_header: bool = False,
     have arrived in an earlier batch; by default they are taken from ``lines``.
     """
     if headers is None:
-        headers = delivery_headers(lines, fmt)
+        headers = measured(delivery_headers(lines, fmt), "headers")
     data = lines if include_header else lines.where(F.col("line_no") > 0)
-    # Split before the header join: the fields are then computed once, below
-    # the join, and every later check or filter reads them as a column.
+    # Only the text itself goes through the join; it is split afterwards.  Made by a
+    # generator, the fields are computed once: Spark copies no filter below one.
     body = strip_cr(F.col("line"))
-    prepared = data.select("file_name", "line_no", "delivered_at", "line",
-                           body.alias("_body"),
-                           F.split(body, re.escape(fmt.separator), -1).alias("_fields"))
-    parsed = (prepared.join(headers, ["file_name", "delivered_at"], "left")
-              .withColumn("header_ok", F.coalesce(F.col("header_ok"), F.lit(False))))
+    split = F.struct(body.alias("_body"), F.split(body, re.escape(fmt.separator), -1).alias("_fields"))
+    parsed = (data.select("file_name", "line_no", "delivered_at", "line")
+              .join(headers, ["file_name", "delivered_at"], "left")
+              .select("file_name", "line_no", "delivered_at", "line",
+                      F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"), F.inline(F.array(split))))
     # Values are made once, as columns; the status and the result both read them.
     typed = {f"_{name}": _typed(_field(F.col("_fields"), i), dtype) for i, (name, dtype) in enumerate(fmt.columns)}
     parsed = parsed.withColumns(typed)

@@ -7,7 +7,9 @@ Spark prunes the scan to what a query needs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.schemas import GENRE_SCHEMA, LINE_SCHEMA, TRACK_SCHEMA
 
@@ -30,3 +32,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` inside a folder of Parquet tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def write_snapshot(df: DataFrame, path: str) -> None:
+    """Make ``df`` the newest state of the table at ``path``.
+
+    Each state is a snapshot of its own beside the earlier ones, so readers never see
+    half of one and a failed write costs nothing.  Only one writer may run at a time.
+    """
+    try:
+        newest = df.sparkSession.read.parquet(path).agg(F.max("snapshot")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        newest = None
+    df.withColumn("snapshot", F.lit((newest or 0) + 1)).write.mode("append").partitionBy("snapshot").parquet(path)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest state of a table written by ``write_snapshot``."""
+    table = spark.read.parquet(path)
+    return table.where(F.col("snapshot") == table.agg(F.max("snapshot")).first()[0]).drop("snapshot")
