@@ -15,6 +15,7 @@ from cadenza.llm.merge_dropout import decode_pieces, encode_pieces, load_vocabul
 from cadenza.llm.near_duplicates import near_duplicates
 from cadenza.llm.personal_data import KINDS, find_personal_data, span_text
 from cadenza.llm.token_files import read_token_files, write_token_files
+from cadenza.llm.vector_duplicates import near_vector_groups
 from cadenza.llm.vector_search import nearest_vectors
 from cadenza.llm.words import prepare_session
 from cadenza.session import scratch_path
@@ -49,6 +50,11 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate embeddings."""
+    return near_vector_groups(_table(spark, folder, "embeddings"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of all documents, learned from two thirds of those with a label."""
     docs = _table(spark, folder, "documents")
