@@ -38,6 +38,9 @@ ORDER BY danceability DESC, genre LIMIT 5
 """
 
 
+RANGES = 1000  # whole points of popularity told apart when moves are ranked
+
+
 def genre_popularity_drift(genres: DataFrame, delivered: DataFrame) -> DataFrame:
     """How far each genre's popularity has moved in its newest delivered summary.
 
@@ -48,8 +51,14 @@ def genre_popularity_drift(genres: DataFrame, delivered: DataFrame) -> DataFrame
     newest = (delivered.groupBy("genre")
               .agg(F.max_by("popularity", F.struct("delivered_at", "line_no", "file_name")).alias("new_popularity")))
     finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
-    return (genres.select("genre", F.col("popularity").alias("old_popularity")).distinct().join(newest, "genre")
-            .where(finite("old_popularity") & finite("new_popularity"))
-            .withColumn("change", F.col("new_popularity") - F.col("old_popularity"))
-            # One row per genre: a table of a few thousand rows at most.
-            .withColumn("move_rank", F.rank().over(Window.orderBy(F.desc(F.abs("change")))).cast("long")))
+    moves = (genres.select("genre", F.col("popularity").alias("old_popularity")).distinct().join(newest, "genre")
+             .where(finite("old_popularity") & finite("new_popularity"))
+             .withColumn("change", F.col("new_popularity") - F.col("old_popularity"))
+             .withColumn("_points", F.least(F.floor(F.abs("change")), F.lit(RANGES))))
+    # Moves are ranked within whole points, after all those of more points.
+    counts = moves.groupBy("_points").agg(F.count("*").alias("_n"))
+    above = Window.orderBy(F.desc("_points")).rowsBetween(Window.unboundedPreceding, -1)
+    larger = counts.select("_points", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_larger"))
+    rank = F.rank().over(Window.partitionBy("_points").orderBy(F.desc(F.abs("change"))))
+    return moves.join(larger, "_points").select(
+        "genre", "old_popularity", "new_popularity", "change", (rank + F.col("_larger")).cast("long").alias("move_rank"))

@@ -23,25 +23,40 @@ def _newest(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
 
 
+# What orders the versions of a track besides updated_at; kept next to the fields until the end.
+TRACK_ORDER = ["_file", "_line"]
+
+
+def catalogue_versions(tracks: DataFrame) -> DataFrame:
+    """Catalogue rows as versions older than any delivery; exact copies collapse."""
+    return tracks.select(*TRACK_NAMES).distinct().select(
+        *TRACK_NAMES, F.lit("catalogue").alias("source"),
+        F.lit(None).cast(T.TimestampType()).alias("updated_at"),
+        F.lit(None).cast(T.StringType()).alias("_file"), F.lit(None).cast(T.LongType()).alias("_line"))
+
+
+def delivered_versions(landed: DataFrame) -> DataFrame:
+    """Landed lines as versions dated by their delivery."""
+    return landed.select(
+        *TRACK_NAMES, F.lit("delivery").alias("source"), F.col("delivered_at").alias("updated_at"),
+        F.col("file_name").alias("_file"), F.col("line_no").alias("_line"))
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The newest version per id: latest updated_at, then larger file_name, then larger line_no."""
+    order = [F.desc_nulls_last(c) for c in ("updated_at", *TRACK_ORDER)]
+    return _newest(versions, "id", order).select(*TRACK_NAMES, "source", "updated_at", *TRACK_ORDER)
+
+
 def upsert_tracks(tracks: DataFrame, landed: DataFrame) -> DataFrame:
     """The catalogue merged with landed delivery lines: one row per id.
 
     A delivered line is a version of its id dated delivered_at; catalogue rows
-    are older than any delivery.  The newest version (latest delivered_at,
-    then larger file_name, then larger line_no) replaces the whole row.
+    are older than any delivery.  The newest version replaces the whole row.
     Columns: the 19 track columns, source ('catalogue' or 'delivery'),
     updated_at (null for catalogue rows).
     """
-    catalogue = tracks.select(*TRACK_NAMES).distinct().select(
-        *TRACK_NAMES, F.lit("catalogue").alias("source"),
-        F.lit(None).cast(T.TimestampType()).alias("updated_at"),
-        F.lit(None).cast(T.StringType()).alias("_file"), F.lit(None).cast(T.LongType()).alias("_line"))
-    delivered = landed.select(
-        *TRACK_NAMES, F.lit("delivery").alias("source"), F.col("delivered_at").alias("updated_at"),
-        F.col("file_name").alias("_file"), F.col("line_no").alias("_line"))
-    order = [F.desc_nulls_last("updated_at"), F.desc_nulls_last("_file"), F.desc_nulls_last("_line")]
-    return _newest(catalogue.unionByName(delivered), "id", order).select(
-        *TRACK_NAMES, "source", "updated_at")
+    return newest_versions(catalogue_versions(tracks).unionByName(delivered_versions(landed))).drop(*TRACK_ORDER)
 
 
 def upsert_genres(genres: DataFrame, delivered: DataFrame) -> DataFrame:

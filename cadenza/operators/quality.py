@@ -64,10 +64,11 @@ def track_quality_report(tracks: DataFrame) -> DataFrame:
 def duplicate_track_ids(tracks: DataFrame) -> DataFrame:
     """Ids held by two or more rows: n_rows and n_versions (distinct whole rows).
 
-    Whole rows are counted with partial aggregation first, so a heavily copied
-    row is reduced on the map side; the second aggregation sees distinct rows.
+    Rows are compared by 128 bits made of all their fields, so only these and the id
+    are shuffled.  Copies are counted on the map side.
     """
-    versions = tracks.select(*TRACK_NAMES).groupBy(*TRACK_NAMES).agg(
+    fields = [x for c in TRACK_NAMES for x in (F.col(c).isNull(), F.col(c))]
+    versions = tracks.groupBy("id", F.xxhash64(*fields).alias("_a"), F.xxhash64(F.lit(1), *fields).alias("_b")).agg(
         F.count(F.lit(1)).alias("_copies"))
     return (versions.groupBy("id").agg(
         F.sum("_copies").cast("bigint").alias("n_rows"),

@@ -17,13 +17,13 @@ result exactly-once:
 ``landed/batch_id=N``    valid lines landed by batch N, each (file_name,
                          line_no) once overall, from its earliest delivery
 ``rejects/batch_id=N``   quarantined lines with their reasons
-``deltas/<name>/batch_id=N``  per-batch partial aggregates
+
+Every batch also merges what it landed into three tables, which are current once
+it ends: ``catalogue`` (the newest version of each track), ``artists`` (credit
+counts) and ``years`` (sums behind the yearly reports).
 
 Batches may split a delivery anywhere: a data line whose header has not
-arrived yet waits in ``pending`` and is parsed once the header is known.  The
-running results (credit counts, yearly measures, the merged catalogue) are
-the sum or newest-wins merge of the per-batch parts, so reading them is a
-small aggregation over compact data, never a replay of the lines.
+arrived yet waits in ``pending`` and is parsed once the header is known.
 """
 
 from __future__ import annotations
@@ -36,12 +36,13 @@ from pyspark.errors import AnalysisException
 
 from cadenza.functions.credits import credit_names
 from cadenza.operators.deliveries import LANDED_KEY, first_delivery
-from cadenza.operators.merge import upsert_tracks
+from cadenza.operators.merge import TRACK_ORDER, catalogue_versions, delivered_versions, newest_versions
 from cadenza.operators.trends import energy_gap, energy_verdicts
 from cadenza.schemas import LINE_SCHEMA, TRACK_NAMES, TRACK_SCHEMA
 from cadenza.sources.delimited import (
     TRACK_LINES, delivery_headers, parse_lines, rejected_rows, strip_cr, valid_rows,
 )
+from cadenza.streaming.tables import MergedTable
 
 HEADER_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -60,7 +61,7 @@ def delivery_line_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
-def _artist_delta(landed: DataFrame) -> DataFrame:
+def _artist_counts(landed: DataFrame) -> DataFrame:
     """Per credit name: all credits and credits on non-zero-popularity lines."""
     credits = landed.select("popularity", F.explode(credit_names("artists")).alias("artist"))
     popular = F.col("popularity").isNotNull() & (F.col("popularity") != 0)
@@ -68,7 +69,7 @@ def _artist_delta(landed: DataFrame) -> DataFrame:
                                          F.count_if(popular).alias("n_popular"))
 
 
-def _year_delta(landed: DataFrame) -> DataFrame:
+def _year_sums(landed: DataFrame) -> DataFrame:
     """Per year: danceability sum and count, and the popular-line measures."""
     popular = F.coalesce(F.col("popularity") > POPULAR_THRESHOLD, F.lit(False))
     return landed.groupBy("year").agg(
@@ -80,24 +81,33 @@ def _year_delta(landed: DataFrame) -> DataFrame:
         F.count_if(popular & (F.col("explicit") == 0)).alias("n_clean"))
 
 
-# Per-batch partial aggregates kept by the stream, with their schemas.
-DELTAS = {
-    "artists": (_artist_delta, "artist string, n bigint, n_popular bigint"),
-    "years": (_year_delta, "year int, dance_sum double, n bigint, gap_sum double, "
-                           "n_popular bigint, n_explicit bigint, n_clean bigint"),
-}
+def _added(key: str):
+    """A merge that adds up all other columns."""
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*[F.sum(c).alias(c) for c in rows.columns if c != key])
+    return merge
 
 
 class DeliveryStream:
     """Lands a stream of track delivery lines into ``state_dir``, exactly once.
 
     ``state_dir`` must be on storage every executor and the driver can reach
-    (the cluster's checkpoint folder is a natural parent).
+    (the cluster's checkpoint folder is a natural parent).  ``tracks`` is the
+    catalogue that deliveries are merged into; it is taken over when the stream
+    first starts.  ``buckets`` is the number of parts in which the catalogue and
+    the artist counts are kept, and belongs to ``state_dir``.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, tracks: DataFrame | None = None, buckets: int = 8):
         self.spark = spark
         self.root = state_dir.rstrip("/")
+        self.tracks = tracks
+        versions = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRACK_SCHEMA)
+        self._catalogue = MergedTable(spark, self._path("catalogue"), f"{versions}, source string, updated_at timestamp, _file string, _line long",
+                                      "id", newest_versions, buckets)
+        self._artists = MergedTable(spark, self._path("artists"), "artist string, n long, n_popular long", "artist", _added("artist"), buckets)
+        self._years = MergedTable(spark, self._path("years"), "year int, dance_sum double, n long, gap_sum double, n_popular long, "
+                                  "n_explicit long, n_clean long", "year", _added("year"), 1)
 
     # -- paths and reads ---------------------------------------------------
 
@@ -162,13 +172,20 @@ class DeliveryStream:
                    .join(earlier, LANDED_KEY, "left_anti")
                    .select("file_name", "line_no", "delivered_at", *TRACK_NAMES)).persist()
             self._write(new.sortWithinPartitions("file_name", "line_no"), "landed", batch_id)
-            for name, (delta, _) in DELTAS.items():
-                self._write(delta(new), f"deltas/{name}", batch_id)
+            self._merge(new, batch_id)
         finally:
             parsed.unpersist()
             if new is not None:
                 new.unpersist()
 
+    def _merge(self, new: DataFrame, batch_id: int) -> None:
+        versions = delivered_versions(new)
+        if batch_id == 0 and self.tracks is not None:
+            versions = versions.unionByName(catalogue_versions(self.tracks))
+        self._catalogue.update(versions, batch_id)
+        self._artists.update(_artist_counts(new), batch_id)
+        self._years.update(_year_sums(new), batch_id)
+
     # -- running the stream ------------------------------------------------
 
     def start(self, lines: DataFrame, available_now: bool = True,
@@ -209,51 +226,36 @@ class DeliveryStream:
                            F.lit("bad_header").alias("reason")))
         return recorded.unionByName(orphans)
 
-    def catalogue(self, tracks: DataFrame) -> DataFrame:
-        """``tracks`` merged with every landed version, newest per id winning.
-
-        The landed table is the log of versions; merging on read gives the
-        same rows as merging batch by batch, because the newest version per id
-        over all batches is the newest of each batch's newest.
-        """
-        return upsert_tracks(tracks, self.landed())
-
-    def _delta(self, name: str) -> DataFrame:
-        return self._read(f"deltas/{name}", T.StructType.fromDDL(DELTAS[name][1])).drop("batch_id")
-
-    def _artist_totals(self, measure: str) -> DataFrame:
-        totals = self._delta("artists").groupBy("artist").agg(F.sum(measure).cast("bigint").alias("n_songs"))
-        return totals.where(F.col("n_songs") > 0)
+    def catalogue(self) -> DataFrame:
+        """The catalogue merged with every landed version, as of the last batch."""
+        return self._catalogue.read().drop(*TRACK_ORDER)
 
     def artist_song_counts(self) -> DataFrame:
         """Credits per name over all landed lines: artist, n_songs."""
-        return self._artist_totals("n")
+        return self._artists.read().select("artist", F.col("n").alias("n_songs"))
 
     def artist_popular_counts(self) -> DataFrame:
         """Credits per name over landed lines with non-zero popularity."""
-        return self._artist_totals("n_popular")
+        return self._artists.read().where("n_popular > 0").select("artist", F.col("n_popular").alias("n_songs"))
 
-    def _years(self) -> DataFrame:
-        return self._delta("years").groupBy("year").agg(
-            (F.sum("dance_sum") / F.sum("n")).alias("avg_danceability"),
-            F.sum("n_popular").alias("n_popular"),
-            (F.sum("gap_sum") / F.sum("n_popular")).alias("mean_gap"),
-            F.sum("n_explicit").cast("bigint").alias("n_explicit"),
-            F.sum("n_clean").cast("bigint").alias("n_clean"))
+    def _yearly(self) -> DataFrame:
+        return self._years.read().select(
+            "year", (F.col("dance_sum") / F.col("n")).alias("avg_danceability"), "n_popular",
+            F.try_divide("gap_sum", "n_popular").alias("mean_gap"), "n_explicit", "n_clean")
 
     def most_danceable_years(self, k: int = 5) -> DataFrame:
         """The ``k`` years with the highest mean danceability over landed lines."""
-        means = self._years().select("year", "avg_danceability")
+        means = self._yearly().select("year", "avg_danceability")
         return means.orderBy(F.desc("avg_danceability"), F.asc("year")).limit(k)
 
     def energy_popularity_by_year(self) -> DataFrame:
         """Yearly mean popularity-energy gap and verdicts among popular landed lines."""
-        g = self._years().where(F.col("n_popular") > 0)
+        g = self._yearly().where(F.col("n_popular") > 0)
         return g.select("year", "mean_gap", *energy_verdicts(F.col("mean_gap"))).orderBy("year")
 
     def explicit_share_by_year(self) -> DataFrame:
         """Yearly explicit and clean shares among popular landed lines (both kinds present)."""
-        g = self._years().where((F.col("n_explicit") > 0) & (F.col("n_clean") > 0))
+        g = self._yearly().where((F.col("n_explicit") > 0) & (F.col("n_clean") > 0))
         total = F.col("n_explicit") + F.col("n_clean")
         return g.select("year", "n_explicit", "n_clean",
                         (F.lit(100.0) * F.col("n_explicit") / total).alias("explicit_pct"),

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadenza.operators import deliveries as D
@@ -47,8 +48,9 @@ def test_stream_equals_batch_across_restarts(spark, tmp_path):
     # The first arrival holds data lines of d1 whose header only comes next.
     arrivals = [f1[3:6], f1[:3] + f1[6:], f2, f1_again, f3]
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
-    stream = DeliveryStream(spark, state)
+    catalogue = tracks_df(spark, [track("x1", "['Old']"), track("z", "['Z']"), track("z", "['Z']")])
     for i, rows in enumerate(arrivals):
+        stream = DeliveryStream(spark, state, catalogue)        # a new process each time
         spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(f"{landing}/part-{i:03d}")
         stream.drain(f"{landing}/*", max_files_per_trigger=1)   # start, drain, stop
 
@@ -67,11 +69,15 @@ def test_stream_equals_batch_across_restarts(spark, tmp_path):
     want = [(r[0], round(r[1], 12), r[2], r[3]) for r in Y.energy_popularity_by_year(landed).collect()]
     assert gaps == want
 
-    catalogue = tracks_df(spark, [track("x1", "['Old']"), track("z", "['Z']")])
-    merged = {r["id"]: r for r in stream.catalogue(catalogue).collect()}
+    merged = {r["id"]: r for r in stream.catalogue().collect()}
     assert merged["x1"]["artists"] == "['New']" and merged["x1"]["source"] == "delivery"
     assert merged["z"]["source"] == "catalogue"
-    assert sorted_rows(stream.catalogue(catalogue)) == sorted_rows(M.upsert_tracks(catalogue, landed))
+    assert sorted_rows(stream.catalogue()) == sorted_rows(M.upsert_tracks(catalogue, landed))
+    popular = counts.join(landed.where("popularity <> 0").select(F.explode(F.split("artists", ", ")).alias("a"))
+                          .select(F.translate("a", "[]'\"?", "").alias("artist")).distinct(), "artist", "left_semi")
+    assert sorted_rows(stream.artist_popular_counts()) == sorted_rows(popular)
+    with pytest.raises(ValueError):
+        DeliveryStream(spark, state, catalogue, buckets=9).catalogue()
 
 
 def test_rerunning_a_batch_changes_nothing(spark, tmp_path):
@@ -81,8 +87,8 @@ def test_rerunning_a_batch_changes_nothing(spark, tmp_path):
     second = spark.createDataFrame(f2, LINE_SCHEMA)
     stream.process_batch(first, 0)
     stream.process_batch(second, 1)
-    before = sorted_rows(stream.landed()), sorted_rows(stream.artist_song_counts())
+    state = lambda: (sorted_rows(stream.landed()), sorted_rows(stream.artist_song_counts()), sorted_rows(stream.catalogue()))
+    before = state()
     stream.process_batch(second, 1)       # a batch re-run after a failure
     stream.process_batch(first, 0)
-    after = sorted_rows(stream.landed()), sorted_rows(stream.artist_song_counts())
-    assert before == after
+    assert before == state()
