@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,10 +18,11 @@ from cadenza.llm.class_model import exchange_classes, score_texts
 from cadenza.llm.contamination import find_contamination
 from cadenza.llm.language_id import identify_languages
 from cadenza.llm.license_scan import blocks, find_licenses
-from cadenza.llm.merge_dropout import decode_pieces, encode_pieces, load_vocabulary
+from cadenza.llm.merge_dropout import _encode, _skips, decode_pieces, encode_pieces, load_vocabulary, segment
 from cadenza.llm.near_duplicates import near_duplicates
 from cadenza.llm.personal_data import KINDS, find_disguised, find_personal_data, find_plain
 from cadenza.llm.token_files import _WordIds, canonical_codes, code_lengths, read_token_files, write_token_files
+from cadenza.llm.words import mix
 from cadenza.session import scratch_path
 
 # Texts made up for these tests: null, empty, repeated, very long and non-ASCII ones.
@@ -305,3 +307,21 @@ def test_exchange_finds_alternating_classes():
             pairs[a, b] = pairs[b, a] = 10 * a + b
     group = exchange_classes(pairs, fixed=[0], classes=3)
     assert len(set(group[1:4])) == len(set(group[4:])) == 1 and group[1] != group[4]
+
+
+def test_each_place_is_cut_as_its_skipped_merges_say(spark):
+    vocabulary = load_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).value
+    r = random.Random(2)
+    letters = "etaoinshrdluaeiou,.-'ßüжы字\U0001f600▁"
+    words = ["".join(r.choices(letters, k=r.randint(1, r.choice([3, 12, 60])))) for _ in range(3000)]
+    for dropout in (0.0, 0.3, 1.0):
+        got = _encode(pa.array([" ".join(words)]), pa.array([77]), vocabulary, dropout)[0].as_py()
+        want = []
+        for k, word in enumerate(words):
+            place = mix(np.uint64([77]) + mix(np.uint64([k + 1])))
+            skipped = set(np.flatnonzero(_skips(place, np.arange(300, dtype=np.uint64), dropout)).tolist())
+            rank = lambda p: x if (x := vocabulary.symbols.get(p, 1 << 30)) < len(vocabulary.ids) else None
+            for piece in segment("▁" + word.replace("▁", "\udc81"), rank, skipped)[0]:
+                want += [vocabulary.pieces[piece]] if piece in vocabulary.pieces else [
+                    vocabulary.of_byte[b] for b in piece.replace("\udc81", "▁").encode()]
+        assert got == want
