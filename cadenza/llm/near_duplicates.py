@@ -8,9 +8,9 @@ are candidates; their similarity is first estimated from the packed bits, correc
 for chance agreement, and then confirmed on the full sets.
 
 Pairs within a group are not enumerated.  Each band bucket first compares its
-members with its most central one only, then with another one, which joins nearly
-every real group; afterwards only members of one bucket that are still in different
-groups are compared, large buckets in blocks, so no link between two groups is missed.
+members with its most central one only; those linked with the same one belong together.
+Afterwards only other pairs of one bucket are compared, large buckets in blocks, so no
+link between two groups is missed.
 """
 
 from __future__ import annotations
@@ -215,11 +215,11 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _centre_pairs(members: DataFrame, order: Column) -> DataFrame:
-    """Pairs (a, b) of each bucket's centre, the node last in ``order``, and its members in other components."""
+    """Pairs (a, b) of the members of each bucket and its centre, the node last in ``order``."""
     centres = (members.groupBy("band").agg(F.max(F.struct(order.alias("order"), "node", "component")).alias("centre"))
                .select("band", F.col("centre.node").alias("centre"), F.col("centre.component").alias("own")))
     return (members.join(centres, "band").where("component <> own")
-            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+            .select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
 
 
 def _mixed_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -292,15 +292,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: in
     members = members.join(crowds, "band").checkpoint()
     rank = members.groupBy("node").agg(F.sum("size").alias("centrality"))
     members = members.join(rank, "node").withColumn("component", F.col("node"))
-    links = None
-    # One centre for most of a group's buckets joins its core; one of its own for each bucket reaches the rest.
-    for order in (F.col("centrality"), F.xxhash64("node", "band")):
-        pairs = _centre_pairs(members, order).join(nodes.select(F.col("node").alias("a"), F.col("bits").alias("left_bits")), "a")
-        pairs = (pairs.join(nodes.select(F.col("node").alias("b"), F.col("bits").alias("right_bits")), "b")
-                 .where(_alike("left_bits", "right_bits", minimum_percent)).select("a", "b"))
-        found = _links(pairs.checkpoint(), docs, shingle_words, minimum_percent)
-        links = found if links is None else links.union(found)
-        members = _mixed_buckets(members, components(links)).checkpoint()
+    # The most central node of most of a group's buckets joins its core at once.
+    pairs = (_centre_pairs(members, F.col("centrality"))
+             .join(nodes.select(F.col("node").alias("a"), F.col("bits").alias("left_bits")), "a")
+             .join(nodes.select(F.col("node").alias("b"), F.col("bits").alias("right_bits")), "b")
+             .where(_alike("left_bits", "right_bits", minimum_percent)).select("a", "b"))
+    links = _links(pairs.checkpoint(), docs, shingle_words, minimum_percent)
+    joined = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    members = _mixed_buckets(members, joined).checkpoint()
 
     crowded = F.col("size") > CROWD
     small = members.where(~crowded).join(nodes.select("node", "bits", "bands"), "node").checkpoint()
