@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +103,21 @@ def test_report_lines_order(spark, run):
     first = lines[0]
     assert first["line"].startswith("LinRegTestMetrics R-squared=")
     assert float(first["line"].split("MSE = ")[1]) == pytest.approx(first["mse"], rel=1e-12)
+
+
+def test_examples_hold_the_chosen_fields_of_every_eligible_row(spark):
+    rows = [track("a", "['A']", popularity=61, energy=0.25, duration_ms=1000), track("a", "['A']", popularity=61, energy=0.25, duration_ms=1000),
+            track("b", "['B']", popularity=0, energy=0.5), track("c", "['C']", popularity=None), track("d", "['D']", tempo=None)]
+    split = P.assign_split(tracks_df(spark, rows))
+    got = sorted(tuple(r) for r in P.training_examples(split, ["energy", "duration_ms"]).collect())
+    side = lambda i: "test" if int(hashlib.md5(f"1:{i}".encode()).hexdigest()[:8], 16) < 0.3 * 2 ** 32 else "train"
+    assert got == [("a", side("a"), 60.0, 0.25, 1000.0)] * 2 + [("b", side("b"), -1.0, 0.5, 200000.0)]
+
+
+def test_predictions_are_weighted_sums_of_the_features(spark):
+    examples = spark.createDataFrame([("a", "train", 9.0, 1.0, 2.0), ("b", "test", 4.0, -1.0, 0.5)],
+                                     "id string, split string, label double, f1 double, f2 double")
+    models = P.PopularityModels(["energy", "valence"], {"linear": [3.0, 1.0], "lasso": [0.0, 2.0], "ridge": [1.0, -1.0]})
+    got = {(r.id, r.model): (r.split, r.label, r.prediction) for r in P.predict_popularity(examples, models).collect()}
+    assert got == {("a", "linear"): ("train", 9.0, 5.0), ("a", "lasso"): ("train", 9.0, 4.0), ("a", "ridge"): ("train", 9.0, -1.0),
+                   ("b", "linear"): ("test", 4.0, -2.5), ("b", "lasso"): ("test", 4.0, 1.0), ("b", "ridge"): ("test", 4.0, -1.5)}
