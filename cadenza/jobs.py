@@ -19,13 +19,18 @@ from cadenza.operators import merge as M
 from cadenza.operators import quality as Q
 from cadenza.operators import trends as Y
 from cadenza.operators.history import track_history as history_of
+from cadenza.operators.nearest_genre import track_genres as closest_genres
 from cadenza.operators.releases import song_releases as releases_of
+from cadenza.operators.releases import yearly_top_songs as top_songs_of
 from cadenza.operators.similar import similar_tracks as similar_to
 from cadenza.plans import popularity as P
 from cadenza.plans import reports as R
+from cadenza.plans.refresh import refresh_catalogue as refresh
 from cadenza.plans.text_files import text_file_reports as reports_from_files
+from cadenza.plans.tuning import popularity_backtest as backtest
 from cadenza.plans.tuning import tune_popularity_models as tune
-from cadenza.session import scratch_path
+from cadenza.schemas import GENRE_NAMES, TRACK_NAMES
+from cadenza.session import measured, scratch_path
 from cadenza.sources.tables import read_genres, read_lines, read_tracks, table_path, write_snapshot
 
 
@@ -188,6 +193,10 @@ def tune_popularity_models(spark: SparkSession, folder: str) -> DataFrame:
     return tune(tracks_of(spark, folder))
 
 
+def popularity_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest(tracks_of(spark, folder))
+
+
 # -- links between tracks ---------------------------------------------------
 
 def similar_tracks(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,6 +207,14 @@ def song_releases(spark: SparkSession, folder: str) -> DataFrame:
     return releases_of(tracks_of(spark, folder))
 
 
+def yearly_top_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return top_songs_of(tracks_of(spark, folder))
+
+
+def track_genres(spark: SparkSession, folder: str) -> DataFrame:
+    return closest_genres(tracks_of(spark, folder), genres_of(spark, folder))
+
+
 # -- deliveries -------------------------------------------------------------
 
 def track_lines_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,6 +262,11 @@ def track_history(spark: SparkSession, folder: str) -> DataFrame:
     return history_of(tracks_of(spark, folder), D.land_track_deliveries(track_lines_of(spark, folder)))
 
 
+def refresh_catalogue(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge all deliveries and account for each; the refreshed tables go to ``out``, by default a new folder."""
+    return refresh(tracks_of(spark, folder), track_lines_of(spark, folder), out or scratch_path(spark, "refresh"))
+
+
 def upsert_genres(spark: SparkSession, folder: str) -> DataFrame:
     delivered = D.read_genre_lines(genre_lines_of(spark, folder))
     return M.upsert_genres(genres_of(spark, folder), delivered)
@@ -286,6 +308,10 @@ def approx_distinct_artists_by_year(spark: SparkSession, folder: str) -> DataFra
     return X.approx_distinct_artists_by_year(tracks_of(spark, folder))
 
 
+def duration_quantiles_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return X.duration_quantiles_by_year(tracks_of(spark, folder))
+
+
 # -- text reports -----------------------------------------------------------
 
 def artist_song_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,6 +338,13 @@ def catalogue_reports(spark: SparkSession, folder: str) -> DataFrame:
     return R.catalogue_reports(tracks_of(spark, folder), genres_of(spark, folder), model_metric_lines(spark, folder))
 
 
+def report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the deliveries would move every ranking and yearly trend."""
+    new = [measured(upsert(spark, folder), name) for upsert, name in ((upsert_tracks, "new-tracks"), (upsert_genres, "new-genres"))]
+    return R.report_changes((tracks_of(spark, folder), genres_of(spark, folder)),
+                            (new[0].select(*TRACK_NAMES), new[1].select(*GENRE_NAMES)))
+
+
 def text_file_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run all analyses from text files; files, quarantine and report lines go to ``out``, a new folder."""
     return reports_from_files(track_lines_of(spark, folder), genre_lines_of(spark, folder),

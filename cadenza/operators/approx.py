@@ -1,4 +1,4 @@
-"""Approximate artist statistics for very large catalogues.
+"""Approximate statistics for very large catalogues.
 
 * Heavy hitters use Spark's ``approx_top_k`` aggregate (a frequent-items
   sketch): each task summarises its credits in a fixed-size sketch, the
@@ -9,6 +9,7 @@
   per year with partial aggregation: each task sends one compact sketch per
   year, never the names.  With lgConfigK = 16 the relative standard error is
   about 0.3%, and small cardinalities are counted almost exactly.
+* Quantiles of track lengths come from one quantile summary per year and task.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from cadenza.functions.credits import credit_names
 MAX_ITEMS_TRACKED = 10000
 FILL_BUCKETS = 1024    # names at hand for places that the sketch leaves open
 HLL_LG_CONFIG_K = 16   # log2 of the HyperLogLog bucket count
+QUANTILES = [10, 25, 50, 75, 90]  # in percent
+QUANTILE_ACCURACY = 2000
 
 
 def approx_top_artists(tracks: DataFrame, k: int = 10,
@@ -58,3 +61,16 @@ def approx_distinct_artists_by_year(tracks: DataFrame,
     return (credits.groupBy("year")
             .agg(estimate.cast("bigint").alias("n_artists_est"))
             .orderBy("year"))
+
+
+def duration_quantiles_by_year(tracks: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """How track lengths spread per year: year, n_tracks, p10, p25, p50, p75, p90 (ms).
+
+    Each quantile is a length that occurs in the year, out of place by at most a share of
+    1 / ``accuracy`` of the year's tracks.  Every task summarises a year in one bounded
+    sketch, so no lengths are shuffled or sorted, however many tracks a year has.  Tracks
+    of unknown length count in n_tracks only.
+    """
+    shares = F.array(*[F.lit(p / 100) for p in QUANTILES])
+    found = tracks.groupBy("year").agg(F.count("*").alias("n_tracks"), F.percentile_approx("duration_ms", shares, accuracy).alias("q"))
+    return found.select("year", "n_tracks", *[F.get("q", F.lit(i)).alias(f"p{p}") for i, p in enumerate(QUANTILES)])

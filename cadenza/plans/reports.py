@@ -68,8 +68,11 @@ def _share_line() -> Column:
                     F.lit("%"))
 
 
-def _artist_rows(artists: DataFrame, recent: DataFrame) -> list[DataFrame]:
-    """Reports cut from the totals per artist; ``recent`` are the top untrimmed recent names."""
+def _artist_rows(artists: DataFrame, recent: DataFrame, recent_item: str = "artist") -> list[DataFrame]:
+    """Reports cut from the totals per artist; ``recent`` are the top untrimmed recent names.
+
+    They are listed trimmed, or as counted with ``recent_item`` "name".
+    """
     released = F.concat(F.col("artist"), F.lit(" released "), _text("n_songs"), F.lit(" songs"))
 
     def top(count):
@@ -84,7 +87,7 @@ def _artist_rows(artists: DataFrame, recent: DataFrame) -> list[DataFrame]:
     return [
         _rows("artist_song_counts", top("n_songs"), by_count, "artist", "n_songs", released),
         _rows("artist_song_counts_recent", recent.withColumn("artist", java_trim("name")),
-              [F.desc("n_songs"), F.asc("name")], "artist", "n_songs", released),
+              [F.desc("n_songs"), F.asc("name")], recent_item, "n_songs", released),
         _rows("artist_popular_counts", top("n_popular"), by_count, "artist", "n_songs", _pair("artist", _text("n_songs"))),
         _rows("artist_popular_counts_recent", top("n_popular_recent"), by_count, "artist", "n_songs",
               _pair("artist", _text("n_songs"))),
@@ -113,11 +116,31 @@ def _genre_rows(genres: DataFrame) -> list[DataFrame]:
                                         ("most_danceable_genres", G.most_danceable_genres(genres), "danceability"))]
 
 
-def ranking_rows(tracks: DataFrame, genres: DataFrame) -> DataFrame:
+def ranking_rows(tracks: DataFrame, genres: DataFrame, recent_item: str = "artist") -> DataFrame:
     """Every ranking and yearly trend: report, rank, item, value, line."""
     artists = measured(A.artist_totals(tracks), "artist-totals")
     years = measured(Y.yearly_trends(tracks), "yearly-trends")
-    return _union(_artist_rows(artists, A.recent_credit_counts_top(tracks)) + _year_rows(years) + _genre_rows(genres))
+    return _union(_artist_rows(artists, A.recent_credit_counts_top(tracks), recent_item) + _year_rows(years) + _genre_rows(genres))
+
+
+def report_changes(before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """How every ranking and yearly trend moves between two states of (tracks, genres).
+
+    One row per report and item that either state lists: report, item, old_rank, new_rank,
+    old_value, new_value.  Rank and value are null where a state lacks the item;
+    an item that takes several places has its best.  Repeated
+    rows count once and NaN counts as unknown, so that one bad value hides no yearly mean.
+    """
+    def standings(state: tuple[DataFrame, DataFrame], side: str) -> DataFrame:
+        known = [df.distinct().select(*[F.nullif(c, F.lit(float("nan"))).alias(c) if kind == "double" else c for c, kind in df.dtypes])
+                 for df in state]
+        return (ranking_rows(*known, recent_item="name").where("report <> 'artist_shortest_songs'")
+                .select("report", "item", F.col("rank").alias(f"{side}_rank"), F.col("value").alias(f"{side}_value")))
+
+    both = standings(before, "old").unionByName(standings(after, "new"), allowMissingColumns=True)
+    return both.groupBy("report", "item").agg(
+        *[F.min(f"{side}_rank").alias(f"{side}_rank") for side in ("old", "new")],
+        *[F.min_by(f"{side}_value", f"{side}_rank").alias(f"{side}_value") for side in ("old", "new")])
 
 
 def artist_song_lines(tracks: DataFrame) -> DataFrame:

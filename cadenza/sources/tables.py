@@ -7,9 +7,10 @@ Spark prunes the scan to what a query needs.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadenza.schemas import GENRE_SCHEMA, LINE_SCHEMA, TRACK_SCHEMA
 
@@ -34,22 +35,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Make ``df`` the newest state of the table at ``path``.
-
-    Each state is a snapshot of its own beside the earlier ones, so readers never see
-    half of one and a failed write costs nothing.  Only one writer may run at a time.
-    """
+def _newest_snapshot(spark: SparkSession, path: str) -> int:
+    """The number of the newest state at ``path``; 0 before the first."""
     try:
-        newest = df.sparkSession.read.parquet(path).agg(F.max("snapshot")).first()[0]
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        newest = None
-    df.withColumn("snapshot", F.lit((newest or 0) + 1)).write.mode("append").partitionBy("snapshot").parquet(path)
+        return 0
+    return max(int(re.search(r"/snapshot=(\d+)/", f)[1]) for f in files)
+
+
+def write_snapshot(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the newest state of the table at ``path``, and read it back.
+
+    Each state is a snapshot of its own beside the earlier ones, so readers never see
+    half of one and a failed write costs nothing.  Only one writer may run at a time.
+    """
+    spark = df.sparkSession
+    place = f"{path}/snapshot={_newest_snapshot(spark, path) + 1}"
+    df.write.mode("append").parquet(place)
+    return spark.read.schema(df.schema).parquet(place)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest state of a table written by ``write_snapshot``."""
-    table = spark.read.parquet(path)
-    return table.where(F.col("snapshot") == table.agg(F.max("snapshot")).first()[0]).drop("snapshot")
+    return spark.read.parquet(f"{path}/snapshot={_newest_snapshot(spark, path)}")

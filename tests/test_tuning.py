@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cadenza import jobs
 from cadenza.plans.popularity import PENALTY, split_label
-from cadenza.plans.tuning import tune_popularity_models
+from cadenza.plans.tuning import popularity_backtest, tune_popularity_models
 from cadenza.schemas import FEATURE_CANDIDATES
 from tests.conftest import tracks_df
 
@@ -62,3 +62,27 @@ def test_test_rows_change_nothing_and_copies_count(spark, data_dir):
 
 def test_no_train_rows_give_no_result(spark):
     assert tune_popularity_models(tracks_df(spark, [])).count() == 0
+
+
+def test_years_are_predicted_from_earlier_years(spark, data_dir):
+    tracks = jobs.tracks_of(spark, str(data_dir / "sf0.001"))
+    rows = tracks.dropna(subset=["popularity", *FEATURE_CANDIDATES]).select("year", "popularity", *FEATURE_CANDIDATES).toPandas()
+    got = {(r.year, r.model): r for r in popularity_backtest(tracks).collect()}
+    sizes = rows.groupby("year").size().sort_index()
+    tested = [y for y in sizes.index if sizes[sizes.index < y].sum() >= 50]
+    assert got.keys() == {(y, m) for y in tested for m in ("linear", "lasso", "ridge")}
+    x, y = rows[FEATURE_CANDIDATES].to_numpy(float), rows["popularity"].to_numpy(float) - 1
+    for year in (tested[0], tested[len(tested) // 2], tested[-1]):
+        old, now = (rows["year"] < year).to_numpy(), (rows["year"] == year).to_numpy()
+        use = np.argsort([-abs(np.corrcoef(x[old, j], y[old])[0, 1]) for j in range(10)], kind="stable")[:5]
+        a, b, n = x[old][:, use], y[old], old.sum()
+        ridge = np.linalg.solve(a.T @ a / n + PENALTY * np.eye(5), a.T @ b / n)
+        linear = np.linalg.lstsq(a, b, rcond=None)[0]
+        for model, w in (("ridge", ridge), ("linear", linear)):
+            assert np.isclose(got[year, model].mse, ((y[now] - x[now][:, use] @ w) ** 2).mean(), rtol=1e-6)
+        assert np.isclose(got[year, "lasso"].naive_mse, ((y[now] - b.mean()) ** 2).mean()) and got[year, "lasso"].n_tracks == now.sum()
+    last = tested[-1]
+    changed = {(r.year, r.model): r.mse for r in popularity_backtest(
+        tracks.withColumn("popularity", F.when(F.col("year") == last, 1).otherwise(F.col("popularity")))).collect()}
+    assert all(np.isclose(changed[k], r.mse) for k, r in got.items() if k[0] < last)
+    assert popularity_backtest(tracks.limit(0)).count() == 0
