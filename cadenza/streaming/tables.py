@@ -22,9 +22,9 @@ _PLACE = re.compile(r"/buckets=(\d+)/batch=(-?\d+)/bucket=(\d+)/")
 
 
 class MergedTable:
-    """A table with one row per ``key``, kept below ``path``.
+    """A table kept below ``path``, in which the rows of a ``key`` are merged together.
 
-    ``merge`` takes old and new rows together and returns one row per key.  The number
+    ``merge`` takes old and new rows and returns the table's rows for their keys.  The number
     of ``buckets`` belongs to the table and cannot change later; a bucket should fit
     into a few tasks.
     """
