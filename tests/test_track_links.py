@@ -109,3 +109,9 @@ def test_few_or_equal_tracks_have_all_the_others(spark):
 def test_release_year_needs_the_whole_text_to_be_a_number(spark):
     df = spark.createDataFrame([("1971",), ("1971\n",), ("1971-05",), ("+71-1",), ("",), (" 1971",), (None,)], "d string")
     assert [r[0] for r in df.select(release_year("d")).collect()] == [1971, None, 1971, 71, None, None, None]
+
+
+def test_similar_tracks_are_rarely_moved(spark):
+    tracks = tracks_df(spark, [track(f"t{k}", "['A']", energy=k / 30) for k in range(30)])
+    plan = similar_tracks(tracks)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("RepartitionByExpression") <= 3  # every pass moves the whole table once
