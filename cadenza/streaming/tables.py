@@ -62,5 +62,6 @@ class MergedTable:
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
         touched = {r[0] for r in rows.select(bucket).distinct().collect()}
         merged = self.merge(self.read(batch, touched).unionByName(rows))
-        (merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+        # Merging has dealt the rows over tasks by key; each task adds its own file to a bucket.
+        (merged.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.path}/buckets={self.buckets}/batch={batch}"))

@@ -15,6 +15,7 @@ from cadenza.operators import merge as M
 from cadenza.operators import trends as Y
 from cadenza.schemas import LINE_SCHEMA, TRACK_NAMES
 from cadenza.streaming.deliveries import DeliveryStream
+from cadenza.streaming.tables import MergedTable
 from tests.conftest import track, tracks_df
 
 HEADER = "\t".join(TRACK_NAMES)
@@ -92,3 +93,15 @@ def test_rerunning_a_batch_changes_nothing(spark, tmp_path):
     stream.process_batch(second, 1)       # a batch re-run after a failure
     stream.process_batch(first, 0)
     assert before == state()
+
+
+def test_a_merged_table_is_written_by_the_tasks_that_merge(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path / "t"), "k long, n long", "k", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), 1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for batch in range(2):
+            table.update(spark.range(100).selectExpr("id AS k", "1L AS n"), batch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(map(tuple, table.read().collect())) == [(k, 2) for k in range(100)]
+    assert len(table.read().inputFiles()) > 1  # no second shuffle into one task per bucket
