@@ -84,3 +84,9 @@ def test_nothing_delivered_moves_nothing(spark, data_dir):
     rows = report_changes(state, state).collect()
     assert len({r.report for r in rows}) == 10
     assert all(r.old_rank == r.new_rank and r.old_value == r.new_value for r in rows)
+
+
+def test_reports_are_cut_from_states_written_once(spark):
+    state = (tracks_df(spark, [track("a", "['A']")]), genres_df(spark, [("x", 0.5, 10.0)]))
+    plan = report_changes(state, state)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan and "LocalRelation" not in plan  # nothing reads the given tables again
