@@ -15,9 +15,12 @@ def _order() -> WindowSpec:
 
 
 def _versions(tracks: DataFrame, landed: DataFrame) -> DataFrame:
-    """Catalogue rows and landed lines, each with ``_before``, the fields of the version before it, and ``_same``."""
+    """Catalogue rows and landed lines, each with ``_before``, the fields of the version before it, and ``_same``.
+
+    A copy of a catalogue row is a version that is the same as the one before it.
+    """
     no_time, no_file, no_line = (F.lit(None).cast(t) for t in ("timestamp", "string", "long"))
-    versions = tracks.select(*TRACK_NAMES).distinct().select(
+    versions = tracks.select(
         *TRACK_NAMES, no_time.alias("valid_from"), no_file.alias("_file"), no_line.alias("_line"))
     versions = versions.unionByName(landed.select(
         *TRACK_NAMES, F.col("delivered_at").alias("valid_from"), F.col("file_name").alias("_file"), F.col("line_no").alias("_line")))

@@ -115,3 +115,12 @@ def test_similar_tracks_are_rarely_moved(spark):
     tracks = tracks_df(spark, [track(f"t{k}", "['A']", energy=k / 30) for k in range(30)])
     plan = similar_tracks(tracks)._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= plan.count("RepartitionByExpression") <= 3  # every pass moves the whole table once
+
+
+def test_a_refresh_moves_tracks_once_per_step(spark):
+    tracks = tracks_df(spark, [track("a", "['A']")] * 3)
+    landed = tracks.limit(0).selectExpr("*", "timestamp'2026-01-01' AS delivered_at", "'f' AS file_name", "1L AS line_no")
+    for step in (upsert_tracks, track_history):
+        moved = step(tracks, landed)
+        assert moved.count() == 1
+        assert moved._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
