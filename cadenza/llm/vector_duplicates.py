@@ -10,7 +10,9 @@ Lists use vectors rounded to bytes, which are small to move.  A list that is ful
 duplicates may miss some, so lists are only used to tell which vectors belong together:
 within such a group, a list is enlarged to the whole group, and every vector is compared
 with every other in double precision, in blocks.  That also counts the links of very
-large groups without writing them down.
+large groups without writing them down.  A link between two groups can only be missing
+if the lists at both its ends are full; such vectors are compared across groups, except
+where the groups' centres and radii rule a link out.
 """
 
 from __future__ import annotations
@@ -159,6 +161,69 @@ def audit(codes: DataFrame, lists: DataFrame, minimum: float, seed: int) -> floa
     return result[1] / result[0] if result[0] else 1.0
 
 
+def _balls(batches):
+    """A centre for each row's ``members`` and the greatest angle of a member to it."""
+    for batch in batches:
+        centres, radii = [], []
+        for members in batch["members"]:
+            codes = members.values.field("code")
+            centres.append(codes[0].as_py())
+            radii.append(float(_angles(_whole(codes.slice(0, 1)), _whole(codes)).max()))
+        yield pa.RecordBatch.from_arrays([batch["ball"], batch["component"], pa.array(centres, pa.binary()), pa.array(radii), batch["members"]],
+                                         ["ball", "component", "code", "radius", "members"])
+
+
+def _angles(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(_cosines(x, y), -1, 1))
+
+
+def _meet(angle: float):
+    """Names of items of two blocks, of different components, that ``angle`` and their radii let touch."""
+    def meet(batches):
+        for batch in batches:
+            found = [np.zeros((2, 0), np.int64)]
+            for i in range(len(batch)):
+                sides = []
+                for side in ("left", "right"):
+                    items = batch[side].slice(i, 1).flatten()
+                    sides.append((_whole(items.field("code")), *(items.field(c).to_numpy() for c in ("name", "component", "radius"))))
+                (x, a, ca, ra), (y, b, cb, rb) = sides
+                at = np.nonzero((_angles(x, y) <= angle + ra[:, None] + rb) & (ca[:, None] != cb))
+                found.append(np.unique(np.stack([a[at[0]], b[at[1]]]), axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, 1)], ["a", "b"])
+    return meet
+
+
+def _touching(blocks: DataFrame, pairs: DataFrame, angle: float) -> DataFrame:
+    """Pairs (a, b) of names from those ``pairs`` (a, b) of ``blocks`` (block, items)."""
+    for side, name in (("a", "left"), ("b", "right")):
+        pairs = pairs.join(blocks.select(F.col("block").alias(side), F.col("items").alias(name)), side)
+    return (pairs.select("left", "right").mapInArrow(_meet(angle), "a long, b long")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
+
+
+def _bridges(lists: DataFrame, codes: DataFrame, groups: DataFrame, rough: float) -> DataFrame:
+    """Pairs (a, b) of ``groups`` (node, component) with a link that full lists may lack.
+
+    The full lists' vectors of a group form balls of limited size.  Balls whose centres
+    are too far apart for a link are not compared.
+    """
+    full = (F.size("near") == NEIGHBOURS) & F.forall("near", lambda x: x["cosine"] >= rough)
+    members = lists.where(full).select("node").join(groups, "node").join(codes.select("node", "code"), "node")
+    parts = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    balls = (members.join(parts, "component").groupBy("component", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+             .agg(F.min("node").alias("ball"), F.collect_list(F.struct("code")).alias("members")).select("ball", "component", "members")
+             .mapInArrow(_balls, "ball long, component long, code binary, radius double, members array<struct<code: binary>>").checkpoint())
+    angle = float(np.arccos(rough)) + 0.001  # more than rounding changes an angle
+
+    blocks = balls.count() // BLOCK + 1
+    centres = balls.groupBy(F.pmod(F.xxhash64("ball"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct(F.col("ball").alias("name"), "component", "code", "radius")).alias("items")).checkpoint()
+    every = centres.select(F.col("block").alias("a"), F.explode(F.sequence("block", F.lit(blocks - 1))).alias("b"))
+    items = F.transform("members", lambda m: F.struct(F.col("component").alias("name"), F.col("component").alias("component"),
+                                                      m["code"].alias("code"), F.lit(0.0).alias("radius")))
+    return _touching(balls.select(F.col("ball").alias("block"), items.alias("items")), _touching(centres, every, angle), angle)
+
+
 def _compare(length: int, minimum: float):
     """Links within and between blocks: per vector how many, and one that joins its group."""
     def compare(batches):
@@ -234,8 +299,13 @@ def near_vector_groups(vectors: DataFrame, minimum: float = 0.95, recall: float
         lists = _merged(lists.union(_joined_lists(lists, codes))).checkpoint()
         seed += 1
 
-    edges = lists.select(F.col("node").alias("a"), F.explode("near").alias("x")).where(F.col("x.cosine") >= rough).select("a", F.col("x.other").alias("b"))
-    links = _links(nodes, components(edges.checkpoint()), length, minimum)
+    edges = lists.select(F.col("node").alias("a"), F.explode("near").alias("x")).where(F.col("x.cosine") >= rough).select("a", F.col("x.other").alias("b")).checkpoint()
+    groups = components(edges)
+    named = groups.union(groups.select("component", "component").distinct())  # each group's own first node
+    bridges = _bridges(lists, codes, named, rough)
+    if not bridges.isEmpty():
+        groups = components(edges.union(bridges))
+    links = _links(nodes, groups, length, minimum)
     counts = links.groupBy("node").agg(F.sum("n").alias("n"))
     named = components(links.select(F.col("node").alias("a"), F.col("mate").alias("b")))
     groups = nodes.select("key", "node", "copies").join(counts, "node", "left").join(named, "node", "left").select(

@@ -48,6 +48,17 @@ def test_links_and_groups_equal_all_pairs(spark, vectors):
     assert got == want
 
 
+def test_one_link_joins_two_dense_groups(spark):
+    """The ends of the only link each have more near duplicates than a list holds."""
+    degrees = [0.0, *(-0.5 - 0.01 * k for k in range(12)), 18.15, *(18.65 + 0.01 * k for k in range(12)), 90.0]
+    angles = np.radians(degrees)
+    vectors = dict(enumerate(np.stack([np.cos(angles), np.sin(angles)], 1).astype(np.float32)))
+    want = _brute(vectors)
+    assert want[0] == (13, 0, True) and want[13] == (13, 0, False) and want[1] == (12, 0, False)
+    df = spark.createDataFrame([(k, v.tolist(), "x", 0.5) for k, v in vectors.items()], SCHEMA)
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vector_groups(df).collect()} == want
+
+
 def test_empty_and_tiny_tables(spark):
     df = spark.createDataFrame([(3, [1.0, 2.0], "x", 0.0)], SCHEMA)
     assert [tuple(r) for r in near_vector_groups(df).collect()] == [(3, 0, 3, True)]
