@@ -26,6 +26,13 @@ def test_yearly_credits_and_collaborations(spark):
     assert pairs == {("Al", "Bo", 2), ("Al", "C, D", 1), ("Bo", "C, D", 1)}
 
 
+def test_pairs_of_more_tracks_are_counted_by_more_tasks(spark):
+    df = spark.range(250_000).select(F.col("id").cast("string").alias("id"), F.concat(F.lit("['a', 'b"), F.col("id") % 9, F.lit("']")).alias("artists"))
+    pairs = A.artist_collaborations(df)
+    assert pairs.rdd.getNumPartitions() == 3
+    assert {r.artist_b: r.n_tracks for r in pairs.collect()} == {f"b{k}": len(range(k, 250_000, 9)) for k in range(9)}
+
+
 def test_genre_drift_takes_the_newest_summary(spark):
     genres = genres_df(spark, [("a", 0.5, 10.0), ("a", 0.5, 10.0), ("b", 0.5, 20.0), ("c", 0.5, None), ("d", 0.5, 1.0), ("e", 0.5, 5.0)])
     day = lambda n: datetime(2026, 1, n)
