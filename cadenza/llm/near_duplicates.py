@@ -16,6 +16,7 @@ link between two groups is missed.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -31,7 +32,7 @@ BANDS, ROWS = 32, 4   # at similarity 0.8 a pair misses every band with chance 5
 CROWD = 64            # the nodes of larger band buckets are compared in blocks
 BLOCK = 256           # nodes in such a block
 BLOCK_SHINGLES = 1 << 20  # and their shingles; both on average
-SLOTS = 1 << 20
+SLOTS = 1 << 26       # bits of the bitmap that tells wanted documents from most others
 _WORDS = MINIMA // 64
 
 
@@ -104,34 +105,45 @@ def _confirm(minimum_percent: int):
     return confirm
 
 
-def _sets(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+def maybe_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` with a column ``listed``: false only if no row of ``keys`` has their ``key``.
+
+    Texts are large, so a join should move only those it needs.  Every task gets a
+    bitmap of the keys' hashes, whose size does not grow with the number of keys.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    bitmaps = (keys.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap")))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    listed = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return (rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(slot) == F.col("bucket"), "left")
+            .select(*[rows[c] for c in rows.columns], listed.alias("listed")))
+
+
+def _sets(nodes: DataFrame, names: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """The full shingle sets of the given ``nodes`` (node): (node, set).
 
-    Texts are large and few are wanted, so most of the others are left out before
-    the join, by a list of hash slots of limited length.
+    ``names`` holds the doc_id of every node.
     """
     def sets(batches):
         for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], width)], pa.binary())],
+                [batch["node"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], width)], pa.binary())],
                 ["node", "set"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    wanted = nodes.select(F.col("node").alias("doc_id")).distinct().checkpoint()
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
-    slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())
-    return (docs.join(slots, slot == F.col("slot"), "left_semi").join(wanted, "doc_id", "left_semi")
-            .mapInArrow(sets, f"node {id_type}, set binary").dropDuplicates(["node"]).checkpoint())
+    wanted = names.join(nodes.select("node").distinct(), "node").checkpoint()
+    return (maybe_among(docs, wanted, "doc_id").where("listed").join(wanted, "doc_id").dropDuplicates(["doc_id", "node"])
+            .select("node", "text").mapInArrow(sets, "node long, set binary").checkpoint())
 
 
-def _links(pairs: DataFrame, docs: DataFrame, width: int, minimum_percent: int) -> DataFrame:
+def _links(pairs: DataFrame, sets: Callable[[DataFrame], DataFrame], minimum_percent: int) -> DataFrame:
     """Those pairs (a, b) of nodes whose full shingle sets are similar enough."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = _sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, width)
+    found = sets(pairs.select(F.explode(F.array("a", "b")).alias("node")))
     left = found.select(F.col("node").alias("a"), F.col("set").alias("left_set"))
     right = found.select(F.col("node").alias("b"), F.col("set").alias("right_set"))
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set")
-            .mapInArrow(_confirm(minimum_percent), f"a {id_type}, b {id_type}").checkpoint())
+            .mapInArrow(_confirm(minimum_percent), "a long, b long").checkpoint())
 
 
 def _compare_blocks(minimum_percent: int):
@@ -169,9 +181,8 @@ def _compare_blocks(minimum_percent: int):
                         merged[max(x, y)] = min(x, y)
                         a.append(left[i]["node"])
                         b.append(right[j]["node"])
-            yield pa.RecordBatch.from_arrays([pa.array(a, kind(batch)), pa.array(b, kind(batch))], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    kind = lambda batch: batch.schema.field("left").type.value_type.field("node").type
     return compare
 
 
@@ -250,12 +261,11 @@ def _crowds(members: DataFrame) -> DataFrame:
             .select("crowd", "main", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", "component"))
 
 
-def _crowd_links(members: DataFrame, docs: DataFrame, width: int, minimum_percent: int) -> DataFrame:
+def _crowd_links(members: DataFrame, sets: Callable[[DataFrame], DataFrame], minimum_percent: int) -> DataFrame:
     """Links (a, b) that join components within the crowds of ``members``."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     members = _crowds(members).checkpoint()
     key = ["crowd", "main", "part"]
-    blocks = (members.join(_sets(members, docs, width), "node").groupBy(*key)
+    blocks = (members.join(sets(members), "node").groupBy(*key)
               .agg(F.collect_list(F.struct("node", "component", "set")).alias("nodes")).checkpoint())
     # Members of the main component are joined already, so they only meet the others.
     names = members.select("crowd", F.struct("main", "part").alias("block")).distinct()
@@ -264,7 +274,7 @@ def _crowd_links(members: DataFrame, docs: DataFrame, width: int, minimum_percen
     for side, nodes in (("l", "left"), ("r", "right")):
         pairs = pairs.join(blocks.select("crowd", F.struct("main", "part").alias(side), F.col("nodes").alias(nodes)), ["crowd", side])
     return (pairs.select("left", "right", (F.col("l") < F.col("r")).alias("apart"))
-            .mapInArrow(_compare_blocks(minimum_percent), f"a {id_type}, b {id_type}").distinct().checkpoint())
+            .mapInArrow(_compare_blocks(minimum_percent), "a long, b long").distinct().checkpoint())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: int = 80) -> DataFrame:
@@ -284,8 +294,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: in
     signed = docs.mapInArrow(_signatures(shingle_words), f"doc_id {id_type}, n_shingles long, print array<long>, "
                              "bits array<long>, bands array<long>").checkpoint()
     nodes = (signed.where("n_shingles > 0").groupBy("print", "n_shingles")
-             .agg(F.min("doc_id").alias("node"), F.first("bits").alias("bits"), F.first("bands").alias("bands"))
-             .where("node is not null").checkpoint())
+             .agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("bands").alias("bands"))
+             .where("doc_id is not null").withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    # Nodes are moved often, and a number is shorter than most ids.
+    names = nodes.select("node", "doc_id")
+    sets = lambda wanted: _sets(wanted, names, docs, shingle_words)
 
     members = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     crowds = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -297,7 +310,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: in
              .join(nodes.select(F.col("node").alias("a"), F.col("bits").alias("left_bits")), "a")
              .join(nodes.select(F.col("node").alias("b"), F.col("bits").alias("right_bits")), "b")
              .where(_alike("left_bits", "right_bits", minimum_percent)).select("a", "b"))
-    links = _links(pairs.checkpoint(), docs, shingle_words, minimum_percent)
+    links = _links(pairs.checkpoint(), sets, minimum_percent)
     joined = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     members = _mixed_buckets(members, joined).checkpoint()
 
@@ -308,11 +321,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: in
                                      & _alike("l.bits", "r.bits", minimum_percent)
                                      & (F.array_intersect("l.bands", "r.bands")[0] == F.col("l.band")))
              .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")))
-    across = _crowd_links(members.where(crowded), docs, shingle_words, minimum_percent)
-    links = links.union(across).union(_links(apart.distinct().checkpoint(), docs, shingle_words, minimum_percent))
-
-    named = (nodes.select("print", "n_shingles", "node").join(components(links), "node", "left")
-             .select("print", "n_shingles", F.coalesce("component", "node").alias("component_id")))
+    across = _crowd_links(members.where(crowded), sets, minimum_percent)
+    links = links.union(across).union(_links(apart.distinct().checkpoint(), sets, minimum_percent))
+
+    linked = components(links)
+    linked = linked.union(linked.select("component", "component")).distinct().join(names, "node")
+    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = (nodes.select("print", "n_shingles", "node", F.col("doc_id").alias("own"))
+             .join(linked.select("node", "component").join(least, "component"), "node", "left")
+             .select("print", "n_shingles", F.coalesce("component_id", "own").alias("component_id")))
     return (signed.select("doc_id", "n_shingles", "print").join(named, ["print", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

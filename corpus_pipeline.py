@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.contamination import contamination, share_patterns
 from cadenza.llm.language_id import UNKNOWN, language, learn_languages
 from cadenza.llm.merge_dropout import encode_pieces, load_vocabulary
-from cadenza.llm.near_duplicates import near_duplicates
+from cadenza.llm.near_duplicates import maybe_among, near_duplicates
 from cadenza.llm.personal_data import redacted
 from cadenza.llm.words import prepare_session
 from cadenza.session import scratch_path
@@ -43,15 +43,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Null texts and texts without words are near duplicates of nothing.
     """
     prepare_session(spark)
-    rows = docs.select(F.struct("*").alias("row"), F.md5(F.to_json(F.struct("*"))).alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(F.to_json(F.struct("*")))).alias("key"))
     groups = (near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
               .groupBy(F.col("doc_id").alias("key")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies")))
-    # Written, so that Spark knows the table's size and sends it to every task only if it is small.
     path = scratch_path(spark, "groups")
     groups.where("not kept or copies > 1").write.parquet(path)
     groups = spark.read.schema(groups.schema).parquet(path)
-    copied = rows.join(groups.where("kept and copies > 1"), "key", "left_semi").dropDuplicates(["key"])
-    return rows.join(groups, "key", "left_anti").union(copied).select("row.*")
+    # Most rows are alone in their group and stay where they are; only the others are moved to find the one to keep.
+    rows = maybe_among(rows, groups, "key")
+    one_each = rows.where("listed").join(groups, "key", "left").where("kept is null or kept").dropDuplicates(["key"])
+    return rows.where("not listed").select("row.*").union(one_each.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

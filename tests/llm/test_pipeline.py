@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as corpus
+from cadenza.llm.near_duplicates import maybe_among
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ENGLISH = "the river runs past the old mill and the children wave from the bridge every single morning of the summer"
@@ -37,6 +38,31 @@ def test_near_duplicates_keep_every_text_once(spark, folder):
     assert texts.count(None) == 2 and texts.count("") == 1
 
 
+def test_only_rows_with_copies_are_moved_to_drop_the_others(spark, folder):
+    docs = _docs(spark, [(1, ENGLISH, "en"), (2, ENGLISH, "en"), (3, GERMAN, "de")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the list of dropped rows were long
+    try:
+        out = corpus.drop_near_duplicates(spark, docs, folder[0])
+        plan = out._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(r.lang for r in out.collect()) == ["de", "en"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len([line for line in joins if "rightHint=(strategy=broadcast)" not in line]) == 1
+    assert plan.count("getbit") >= 2
+
+
+def test_rows_are_told_from_those_not_among_the_keys(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 0, null, cast(id as string)) as name", "id")
+    keys = rows.where("id % 100 = 7").union(rows.where("id < 50"))
+    out = maybe_among(rows, keys, "name")
+    assert out.columns == ["name", "id", "listed"] and out.count() == 20_000
+    assert out.where("not listed and (id % 100 = 7 or id < 50)").count() == 0
+    assert out.where("listed").count() < 260
+    assert maybe_among(rows, keys.where("false"), "name").where("listed").count() == 0
+
+
 def test_language_is_identified_once_per_row(spark, folder):
     docs = _docs(spark, [(k, ENGLISH if k % 2 else GERMAN, "en" if k % 2 else "de") for k in range(20)]
                  + [(50, GERMAN, None), (51, "12 34", "en"), (52, None, "en"), (52, GERMAN, None)])
