@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.words import mix, small_batches, text_bytes, word_hashes, word_spans
+from cadenza.session import brief_shuffles
 
 MINIMA = 256          # hash functions
 BITS = 2              # low bits kept of each minimum
@@ -277,19 +278,8 @@ def _crowd_links(members: DataFrame, sets: Callable[[DataFrame], DataFrame], min
             .mapInArrow(_compare_blocks(minimum_percent), "a long, b long").distinct().checkpoint())
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: int = 80) -> DataFrame:
-    """Near-duplicate groups of ``docs`` (doc_id, text): one row per document.
-
-    Words are runs of anything but ASCII white space, A-Z read as a-z.  Two
-    documents are linked if their shingle sets' Jaccard similarity is at least
-    ``minimum_percent`` per cent.  Returns doc_id, n_shingles, component_id (the
-    smallest doc_id reachable over links) and kept (true for that document).
-
-    A null or wordless text has no shingles and is linked with nothing.  Rows
-    with equal texts, also under one doc_id, are linked.  A null doc_id is kept
-    unless its text equals another's.  Other columns are ignored.
-    """
-    docs = docs.select("doc_id", "text")
+def _linked_nodes(docs: DataFrame, shingle_words: int, minimum_percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The signed documents, their nodes, and the component of every linked node."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = docs.mapInArrow(_signatures(shingle_words), f"doc_id {id_type}, n_shingles long, print array<long>, "
                              "bits array<long>, bands array<long>").checkpoint()
@@ -323,8 +313,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: in
              .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")))
     across = _crowd_links(members.where(crowded), sets, minimum_percent)
     links = links.union(across).union(_links(apart.distinct().checkpoint(), sets, minimum_percent))
+    return signed, nodes, components(links)
+
 
-    linked = components(links)
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, minimum_percent: int = 80) -> DataFrame:
+    """Near-duplicate groups of ``docs`` (doc_id, text): one row per document.
+
+    Words are runs of anything but ASCII white space, A-Z read as a-z.  Two
+    documents are linked if their shingle sets' Jaccard similarity is at least
+    ``minimum_percent`` per cent.  Returns doc_id, n_shingles, component_id (the
+    smallest doc_id reachable over links) and kept (true for that document).
+
+    A null or wordless text has no shingles and is linked with nothing.  Rows
+    with equal texts, also under one doc_id, are linked.  A null doc_id is kept
+    unless its text equals another's.  Other columns are ignored.
+    """
+    docs = docs.select("doc_id", "text")
+    with brief_shuffles(docs.sparkSession):
+        signed, nodes, linked = _linked_nodes(docs, shingle_words, minimum_percent)
+    names = nodes.select("node", "doc_id")
     linked = linked.union(linked.select("component", "component")).distinct().join(names, "node")
     least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = (nodes.select("print", "n_shingles", "node", F.col("doc_id").alias("own"))

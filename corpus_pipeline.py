@@ -17,7 +17,7 @@ from cadenza.llm.merge_dropout import encode_pieces, load_vocabulary
 from cadenza.llm.near_duplicates import maybe_among, near_duplicates
 from cadenza.llm.personal_data import redacted
 from cadenza.llm.words import prepare_session
-from cadenza.session import scratch_path
+from cadenza.session import brief_shuffles, scratch_path
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     groups = (near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
               .groupBy(F.col("doc_id").alias("key")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies")))
     path = scratch_path(spark, "groups")
-    groups.where("not kept or copies > 1").write.parquet(path)
+    with brief_shuffles(spark):
+        groups.where("not kept or copies > 1").write.parquet(path)
     groups = spark.read.schema(groups.schema).parquet(path)
     # Most rows are alone in their group and stay where they are; only the others are moved to find the one to keep.
     rows = maybe_among(rows, groups, "key")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,22 @@ def test_only_rows_with_copies_are_moved_to_drop_the_others(spark, folder):
     assert plan.count("getbit") >= 2
 
 
+def test_steps_leave_no_shuffle_files(spark, folder):
+    def files():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in found.split("\n") if "/shuffle_" in name}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    docs, before, value = _docs(spark, [(1, ENGLISH, "en"), (2, ENGLISH, "en"), (3, GERMAN, "de")]), files(), spark.conf.get(setting)
+    out = corpus.drop_near_duplicates(spark, docs, folder[0])
+    end = time.monotonic() + 10  # files are deleted in the background
+    while files() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not files() - before
+    assert spark.conf.get(setting) == value
+    assert out.count() == out.count() == 2
+
+
 def test_rows_are_told_from_those_not_among_the_keys(spark):
     rows = spark.range(20_000).selectExpr("if(id = 0, null, cast(id as string)) as name", "id")
     keys = rows.where("id % 100 = 7").union(rows.where("id < 50"))
