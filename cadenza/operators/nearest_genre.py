track_genres: compare tracks with genres by one matrix product

Symptom: Finding the closest genres took most of the query's CPU time, nearly all of it in Python.
Evidence: With 1.2 million tracks and 3,045 genres, the search was 132 of about 140 task seconds. It went over every distance once for each of the ten features, in blocks too large for a processor's cache.
Fix: One matrix product now gives all distances roughly, in smaller blocks. Only the genres that rounding could make the closest are compared exactly, so genres and distances stay the same to the last bit.
Effect: at 1 GB of input CPU 1263 -> 489 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 72 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6952 -> 1732 s, shuffle 7.01 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 50 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1304 -> 486 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 93 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -6,13 +6,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.schemas import FEATURE_CANDIDATES
 
 GENRES_AT_ONCE = 20_000  # genres sent to every task at a time
-CELLS = 1 << 20          # distances held at a time in a task
+CELLS = 1 << 17          # distances held at a time in a task, few enough for a processor's cache
+ROUNDING = 1e-13         # most that a rough squared distance is off, as a share of the squares of both lengths
 
 
 def _finite() -> Column:
@@ -21,7 +23,30 @@ def _finite() -> Column:
 
 
 def _closest(names: pa.Array, genres: np.ndarray, scale: np.ndarray):
-    """Lowers each track's genre and distance to the closest of ``genres``, sorted by name."""
+    """Lowers each track's genre and distance to the closest of ``genres``, sorted by name.
+
+    One matrix product gives all distances roughly.  Only the genres that rounding could
+    make the closest, mostly one, are then compared by their exact distance.
+    """
+    middle = np.median(genres, 0)
+    around = genres - middle
+    squares = (around ** 2).sum(1)
+    error = ROUNDING * squares
+    product = np.vstack([-2 * around.T, squares - error])
+
+    def nearest(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        y = x - middle
+        least = np.column_stack([y, np.ones(len(y))]) @ product  # without the track's own square, the same for all genres
+        best = least.argmin(1)
+        most = least[np.arange(len(y)), best] + 2 * error[best] + 2 * ROUNDING * (y ** 2).sum(1)
+        track, genre = np.divmod(np.flatnonzero(~(least > most[:, None])), len(genres))
+        exact = np.zeros(len(track))
+        for d in range(x.shape[1]):
+            exact += (x[track, d] - genres[genre, d]) ** 2
+        order = np.lexsort((genre, exact, track))
+        first = order[np.searchsorted(track, np.arange(len(x)))]
+        return genre[first], np.sqrt(exact[first])
+
     def search(batches):
         for batch in batches:
             x = np.column_stack([batch[c].to_numpy(zero_copy_only=False).astype(float) for c in FEATURE_CANDIDATES])
@@ -30,19 +55,15 @@ def _closest(names: pa.Array, genres: np.ndarray, scale: np.ndarray):
             place, distance = np.zeros(len(x), int), np.zeros(len(x))
             step = max(1, CELLS // len(genres))
             for low in range(0, len(x), step):
-                part = x[low:low + step]
-                squares = np.zeros((len(part), len(genres)))
-                for d in range(part.shape[1]):
-                    squares += (part[:, d, None] - genres[:, d]) ** 2
-                place[low:low + step] = squares.argmin(1)
-                distance[low:low + step] = np.sqrt(squares.min(1))
-            new, old = names.take(pa.array(place)).to_pylist(), batch["genre"].to_pylist()
-            before = batch["distance"].to_pylist()
-            best = [(d, g) if ok and (b is None or (d, g) < (b, h)) else (b, h)
-                    for ok, d, g, b, h in zip(usable, distance.tolist(), new, before, old)]
+                place[low:low + step], distance[low:low + step] = nearest(x[low:low + step])
+            before = batch["distance"].to_numpy(zero_copy_only=False).astype(float)
+            closer = usable & (np.isnan(before) | (distance < before))
+            for i in np.flatnonzero(usable & (distance == before)):
+                closer[i] = names[place[i]].as_py() < batch["genre"][i].as_py()
+            closer = pa.array(closer)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], *[batch[c] for c in FEATURE_CANDIDATES], pa.array([g for _, g in best], pa.string()),
-                 pa.array([d for d, _ in best], pa.float64())], batch.schema.names)
+                [batch["id"], *[batch[c] for c in FEATURE_CANDIDATES], pc.if_else(closer, names.take(pa.array(place)), batch["genre"]),
+                 pc.if_else(closer, pa.array(distance), batch["distance"])], batch.schema.names)
     return search
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cadenza import jobs
 from cadenza.operators.approx import duration_quantiles_by_year
-from cadenza.operators.nearest_genre import track_genres
+from cadenza.operators.nearest_genre import _closest, track_genres
 from cadenza.operators.releases import yearly_top_songs
 from cadenza.schemas import FEATURE_CANDIDATES
 from tests.conftest import genres_df, track, tracks_df
@@ -53,6 +56,25 @@ def test_odd_tracks_and_genres(spark):
     assert track_genres(tracks.limit(0), genres).count() == 0
 
 
+def test_close_calls_between_genres_are_exact():
+    rng = np.random.default_rng(1)
+    genres = np.round(rng.normal(size=(3000, len(FEATURE_CANDIDATES))), 1)
+    genres[1500:1600] = genres[:100]        # the same sound under two names
+    genres[2999] = 1e9                      # far from everything
+    x = np.vstack([genres[:500], (genres[:500] + genres[500:1000]) / 2, rng.normal(size=(500, genres.shape[1])), np.full((1, genres.shape[1]), 1e8)])
+    tracks = pa.RecordBatch.from_arrays([pa.array(range(len(x))), *map(pa.array, x.T), pa.nulls(len(x), pa.string()), pa.nulls(len(x), pa.float64())],
+                                        ["id", *FEATURE_CANDIDATES, "genre", "distance"])
+    names = pa.array([f"{i:04d}" for i in range(len(genres))])
+    tracemalloc.start()
+    found = next(_closest(names, genres, np.ones(genres.shape[1]))([tracks]))
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    squares = sum((x[:, d, None] - genres[:, d]) ** 2 for d in range(genres.shape[1]))
+    assert found["genre"].to_pylist() == names.take(pa.array(squares.argmin(1))).to_pylist()
+    assert found["distance"].to_pylist() == np.sqrt(squares.min(1)).tolist()
+    assert held < 10e6  # distances are worked through in pieces that fit a processor's cache
+
+
 def test_length_quantiles_keep_their_bound(spark, data_dir):
     skewed = spark.range(200_000).select(F.lit(2022).alias("year"), (F.pow(F.lit(1.0001), F.col("id") % 100_003) * 1000).cast("long").alias("duration_ms"))
     tracks = jobs.tracks_of(spark, str(data_dir / "sf0.01")).select("year", "duration_ms").union(skewed).repartition(13)
