@@ -148,8 +148,8 @@ class DeliveryStream:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self._write(delivery_headers(batch, TRACK_LINES), "headers", batch_id)
-        headers = (self._read("headers", HEADER_SCHEMA)
-                   .where(F.col("batch_id") <= batch_id).drop("batch_id"))
+        arrived = self._read("headers", HEADER_SCHEMA).where(F.col("batch_id") <= batch_id)
+        headers = arrived.drop("batch_id")
         waiting = (self._read("pending", LINE_SCHEMA)
                    .where(F.col("batch_id") == batch_id - 1).drop("batch_id"))
         candidates = batch.where(F.col("line_no") > 0).unionByName(waiting)
@@ -164,13 +164,11 @@ class DeliveryStream:
         new = None
         try:
             self._write(rejected_rows(parsed), "rejects", batch_id)
-            # Only lines of files in this batch can repeat earlier ones.
-            earlier = (self._read("landed", _landed_schema(), required=batch_id > 0)
-                       .where(F.col("batch_id") < batch_id).select(*LANDED_KEY)
-                       .join(known.select("file_name").distinct(), "file_name", "left_semi"))
-            new = (first_delivery(valid_rows(parsed, TRACK_LINES))
-                   .join(earlier, LANDED_KEY, "left_anti")
-                   .select("file_name", "line_no", "delivered_at", *TRACK_NAMES)).persist()
+            new = first_delivery(valid_rows(parsed, TRACK_LINES))
+            earlier = self._landed_before(batch_id, parsed.select("file_name").distinct(), arrived)
+            if earlier is not None:
+                new = new.join(earlier, LANDED_KEY, "left_anti")
+            new = new.select("file_name", "line_no", "delivered_at", *TRACK_NAMES).persist()
             self._write(new.sortWithinPartitions("file_name", "line_no"), "landed", batch_id)
             self._merge(new, batch_id)
         finally:
@@ -178,6 +176,21 @@ class DeliveryStream:
             if new is not None:
                 new.unpersist()
 
+    def _landed_before(self, batch_id: int, files: DataFrame, headers: DataFrame) -> DataFrame | None:
+        """Keys of the lines of ``files`` that earlier batches landed; None if there can be none.
+
+        No line lands before a header of its file has arrived, so only the batches since
+        the first of these headers are read.
+        """
+        landed = self._read("landed", _landed_schema(), required=batch_id > 0)
+        if batch_id == 0:
+            return None
+        since = headers.join(files, "file_name", "left_semi").agg(F.min("batch_id")).first()[0]
+        if since is None or since == batch_id:
+            return None
+        return (landed.where((F.col("batch_id") >= since) & (F.col("batch_id") < batch_id))
+                .select(*LANDED_KEY).join(files, "file_name", "left_semi"))
+
     def _merge(self, new: DataFrame, batch_id: int) -> None:
         versions = delivered_versions(new)
         if batch_id == 0 and self.tracks is not None:

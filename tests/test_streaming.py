@@ -122,3 +122,15 @@ def test_the_first_merge_computes_its_rows_once(spark, tmp_path):
     table.update(spark.createDataFrame([(None, 1), (3, None), (99, 5)], "k long, n long"), 1)
     want = {k: 2 for k in range(50) if k != 7} | {None: 3, 99: 5}
     assert dict(map(tuple, table.read().collect())) == want
+
+
+def test_a_batch_reads_landed_lines_only_since_its_files_first_came(spark, tmp_path):
+    f1, f2, _, f3 = delivery_rows()
+    stream = DeliveryStream(spark, str(tmp_path / "state"))
+    for batch, rows in enumerate([f1, f3, f2, f3[:1] + [("d3.tsv", 1, T[2], line("x1")), ("d3.tsv", 2, T[2], line("x2"))]]):
+        stream.process_batch(spark.createDataFrame(rows, LINE_SCHEMA), batch)
+        if batch == 0:  # unreadable from now on, so reading it would fail
+            for part in (tmp_path / "state/landed/batch_id=0").glob("*part-*"):
+                part.unlink() if part.name.startswith(".") else part.write_bytes(b"made up: not Parquet")
+    landed = lambda batch: [tuple(r) for r in spark.read.parquet(f"{tmp_path}/state/landed/batch_id={batch}").select("file_name", "line_no").collect()]
+    assert landed(1) == [("d3.tsv", 1)] and landed(3) == [("d3.tsv", 2)]
